@@ -95,14 +95,26 @@ class StepStore:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        self._written: set[str] = set()
+
     def _path(self, name: str, step: int) -> str:
         return f"{self.root}/{name}/step={step:06d}"
 
     def save(self, name: str, step: int, df: DataFrame) -> DataFrame:
         path = self._path(name, step)
         df.write.mode("overwrite").parquet(path)
+        self._written.add(path)
         return self.spark.read.parquet(path)
 
+    def release(self, name: str, step: int) -> None:
+        """Delete a step table this store wrote itself during this run; others are kept."""
+        path = self._path(name, step)
+        if path in self._written:
+            fs, jpath = _fs(self.spark, path)
+            fs.delete(jpath, True)
+            self._written.discard(path)
+
     def load(self, name: str, step: int) -> DataFrame:
         return self.spark.read.parquet(self._path(name, step))
 
