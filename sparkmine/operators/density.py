@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from sparkmine.runtime import BROADCAST_MAX_ROWS, StepStore
+from sparkmine.runtime import literal_table, BROADCAST_MAX_ROWS, StepStore, scalar_row
 
 
 def collapse_edges(edges: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def peel(edges: DataFrame, epsilons: list[float], store: StepStore) -> tuple[lis
         cur_v = store.save("vertices", 0, verts.withColumn("run", F.explode(run_ids)))
         stats = base.agg(F.coalesce(F.sum("mult"), F.lit(0)).alias("e")).first()
         n0, e0 = verts.count(), stats["e"]
-        store.finish(0, spark.createDataFrame([(0, -1, int(n0), int(e0))], "step int, run int, n long, e long"))
+        store.finish(0, {"run": -1, "n": int(n0), "e": int(e0)})
         start = 1
     else:
         cur_e, cur_v = store.load("edges", done), store.load("vertices", done)
@@ -195,7 +195,17 @@ def peel(edges: DataFrame, epsilons: list[float], store: StepStore) -> tuple[lis
             runs[i].trace.append((step, n, e))
             sizes[i] = (n, e)
             rows.append((step, i, n, e))
-        store.finish(step, spark.createDataFrame(rows, "step int, run int, n long, e long"))
+        store.finish(
+            step,
+            scalar_row(spark, {"step": step, "run": F.array(*[F.lit(r[1]) for r in rows])})
+            .select("step", F.posexplode("run").alias("_i", "run"))
+            .select(
+                "step",
+                "run",
+                F.element_at(F.array(*[F.lit(r[2]) for r in rows]), F.col("_i") + 1).cast("long").alias("n"),
+                F.element_at(F.array(*[F.lit(r[3]) for r in rows]), F.col("_i") + 1).cast("long").alias("e"),
+            ),
+        )
         for name in ("edges", "vertices"):
             store.release(name, step - 1)
         cur_e, cur_v = nxt_e, nxt_v
@@ -214,7 +224,7 @@ def peel(edges: DataFrame, epsilons: list[float], store: StepStore) -> tuple[lis
 def peeling_trace_table(spark, run: PeelingRun) -> DataFrame:
     """``iteration, n_vertices, degree_sum, density`` after each pass (iteration 0 = first pass)."""
     rows = [(p - 1, n, 2 * e, (e / n) if n else 0.0) for p, n, e in run.trace]
-    return spark.createDataFrame(rows, "iteration int, n_vertices long, degree_sum long, density double")
+    return literal_table(spark, rows, "iteration int, n_vertices long, degree_sum long, density double")
 
 
 def densest_set(removed: DataFrame, run_index: int, run: PeelingRun) -> DataFrame:

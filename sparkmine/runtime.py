@@ -54,6 +54,32 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def scalar_row(spark: SparkSession, values: dict) -> DataFrame:
+    """A one-row DataFrame of literal values, built without a Python worker."""
+    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+
+
+def _lit(v):
+    if isinstance(v, (list, tuple)):
+        return F.array(*[_lit(x) for x in v])
+    return F.lit(v)
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small driver-made table, built from literals inside the JVM.
+
+    ``schema`` is a DDL string such as ``"a int, b array<double>"``; columns
+    are cast to it.  Meant for model-sized results (histories, centroids).
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(", ")]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [F.struct(*[_lit(v).alias(n) for v, (n, _) in zip(r, fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(n).cast(t).alias(n) for n, t in fields]
+    )
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
@@ -118,7 +144,14 @@ class StepStore:
     def load(self, name: str, step: int) -> DataFrame:
         return self.spark.read.parquet(self._path(name, step))
 
-    def finish(self, step: int, history: DataFrame) -> None:
+    def finish(self, step: int, history: DataFrame | dict) -> None:
+        """Record step ``step`` as finished with its history row(s).
+
+        ``history`` is a DataFrame or a dict of scalars (built as a one-row
+        table inside the JVM, which is much cheaper than shipping Python rows).
+        """
+        if isinstance(history, dict):
+            history = scalar_row(self.spark, {"step": step, **history})
         history.coalesce(1).write.mode("overwrite").parquet(self._path("history", step))
 
     def finished_steps(self) -> list[int]:
@@ -140,3 +173,28 @@ class StepStore:
             return None
         paths = [self._path("history", s) for s in steps]
         return self.spark.read.parquet(*paths)
+
+
+def with_dense_index(df: DataFrame, order_cols: list[str], name: str = "idx") -> DataFrame:
+    """Add ``name`` = 0, 1, 2, ... following ``order_cols`` (which must be unique).
+
+    The rows are range-partitioned by a global sort, numbered within each
+    partition, and offset by the sizes of the partitions before it.  Only the
+    per-partition counts (one row per partition) reach the driver.  The result
+    is checkpointed so the numbering never changes on recomputation.
+    """
+    tagged = checkpointed(
+        df.orderBy(*order_cols).select(
+            "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+        )
+    )
+    counts = sorted(tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += n
+    if not offsets:
+        return tagged.drop("_pid", "_mid").withColumn(name, F.lit(0).cast("long"))
+    offset = F.element_at(F.create_map(*offsets), F.col("_pid"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return tagged.withColumn(name, (offset + local).cast("long")).drop("_pid", "_mid")
