@@ -21,6 +21,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when Spark sends them to Python workers.
+
+    Modules whose functions run inside pandas/Arrow tasks call this at import
+    so that executors need only NumPy and pandas, not this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
@@ -198,3 +211,14 @@ def with_dense_index(df: DataFrame, order_cols: list[str], name: str = "idx") ->
     offset = F.element_at(F.create_map(*offsets), F.col("_pid"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return tagged.withColumn(name, (offset + local).cast("long")).drop("_pid", "_mid")
+
+
+def sized_partitions(df: DataFrame, rows: int, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Spread ``df`` over ``ceil(rows / rows_per_partition)`` partitions.
+
+    Iterative jobs that scan the same table hundreds of times want partitions
+    of a sensible size: small inputs collapse to one partition (a global
+    aggregate then needs no exchange), large ones spread over many tasks.
+    """
+    parts = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(1) if parts == 1 else df.repartition(parts)
