@@ -12,12 +12,17 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL text for job ``name`` (tables are referred to by their names)."""
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))

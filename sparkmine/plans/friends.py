@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.operators import friends as ops
+from sparkmine.runtime import run_folder
 from sparkmine.sources.friends import parse_friend_lists
 from sparkmine.sources.tables import read_table
 
@@ -27,9 +28,17 @@ def friend_suggestions(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
 
 
 def friend_suggestion_lines(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """``user_id, line`` without writing anything."""
     return ops.suggestion_lines(ops.recommend_friends(_edges(spark, tables_dir), n))
 
 
+def write_friend_suggestions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Run the whole job into a fresh run folder and return ``user_id, line`` as written."""
+    out = run_folder(spark, "friend-suggestions")
+    recs = run_friend_suggestions(read_table(spark, tables_dir, "friend_lists"), out, n)
+    return ops.suggestion_lines(recs)
+
+
 def run_friend_suggestions(raw_lists: DataFrame, out_dir: str, n: int = 10) -> DataFrame:
     """The whole job: parse lists, count mutual friends, write one text line per user.
 
