@@ -197,11 +197,11 @@ def peel(edges: DataFrame, epsilons: list[float], store: StepStore) -> tuple[lis
             rows.append((step, i, n, e))
         store.finish(
             step,
-            scalar_row(spark, {"step": step, "run": F.array(*[F.lit(r[1]) for r in rows])})
+            scalar_row(spark, {"step": step, "run": F.array(*[F.lit(int(r[1])).cast("long") for r in rows])})
             .select("step", F.posexplode("run").alias("_i", "run"))
             .select(
                 "step",
-                "run",
+                F.col("run").cast("long").alias("run"),
                 F.element_at(F.array(*[F.lit(r[2]) for r in rows]), F.col("_i") + 1).cast("long").alias("n"),
                 F.element_at(F.array(*[F.lit(r[3]) for r in rows]), F.col("_i") + 1).cast("long").alias("e"),
             ),

@@ -98,13 +98,14 @@ class KMeansResult:
     history: list[tuple[int, int, int, float]] = field(default_factory=list)  # (iteration, cluster, size, cost)
     centroids: Centroids = field(default_factory=dict)
     sizes: dict[int, int] = field(default_factory=dict)  # sizes in the last assignment
+    in_use: dict[int, int] = field(default_factory=dict)  # centroids used by each iteration
 
     def costs(self) -> list[tuple[int, float, int]]:
-        """(iteration, total cost, clusters in use) per iteration."""
+        """(iteration, total cost, centroids in use) per iteration."""
         by_it: dict[int, list] = {}
         for it, _, size, cost in self.history:
             by_it.setdefault(it, []).append(cost)
-        return [(it, float(sum(c)), len(c)) for it, c in sorted(by_it.items())]
+        return [(it, float(sum(c)), self.in_use.get(it, len(c))) for it, c in sorted(by_it.items())]
 
 
 def kmeans(
@@ -143,9 +144,11 @@ def kmeans(
             last = [r for r in hist if r["iteration"] == done]
             result.centroids = {int(r["cluster"]): list(r["next_center"]) for r in last}
             result.sizes = {int(r["cluster"]): int(r["size"]) for r in last}
+            result.in_use = {int(r["iteration"]): int(r["in_use"]) for r in hist}
             start = done + 1
     for it in range(start, iterations):
         cents = result.centroids
+        result.in_use[it] = len(cents)
         near = _nearest(cents)
         assigned = points.select("point_id", "features", near["cluster"].alias("cluster"), near["sq_dist"].alias("sq_dist"))
         if store is not None and write_assignments and len(cents) * (width + 2) <= _OBSERVED_SUMS_LIMIT:
@@ -173,11 +176,11 @@ def kmeans(
         result.centroids = new
         result.sizes = {c: n for c, (n, _, _) in sums.items()}
         if store is not None:
-            rows = [(it, c, sums[c][0], sums[c][1], new[c]) for c in sorted(new)]
+            rows = [(it, c, sums[c][0], sums[c][1], new[c], len(cents)) for c in sorted(new)]
             store.finish(
                 it,
-                literal_table(spark, 
-                    rows, "iteration int, cluster int, size long, cost double, next_center array<double>"
+                literal_table(
+                    spark, rows, "iteration int, cluster int, size long, cost double, next_center array<double>, in_use int"
                 ),
             )
     return result

@@ -69,7 +69,12 @@ def _fs(spark: SparkSession, path: str):
 
 def scalar_row(spark: SparkSession, values: dict) -> DataFrame:
     """A one-row DataFrame of literal values, built without a Python worker."""
-    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+    def typed(v):
+        if isinstance(v, bool) or not isinstance(v, (int, float)):
+            return F.lit(v)
+        return F.lit(v).cast("long" if isinstance(v, int) else "double")
+
+    return spark.range(1).select(*[typed(v).alias(k) for k, v in values.items()])
 
 
 def _lit(v):
