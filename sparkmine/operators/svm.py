@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from sparkmine.functions import dot
-from sparkmine.runtime import literal_table, ship_by_value, sized_partitions
+from sparkmine.runtime import literal_table, ship_by_value, sized_partitions, without_adaptive_planning
 
 ship_by_value(__name__)
 
@@ -82,14 +82,14 @@ def _pass_w(data: DataFrame, model: SvmModel, width: int):
     row = (
         data.selectExpr("features", "label", f"{_margin_sql(model)} AS m")
         .selectExpr(f"array(sum(greatest(0D, 1D - m)), {grads}) AS r")
-        .first()["r"]
+        .collect()[0]["r"]
     )
     return float(row[0] or 0.0), np.array([float(v or 0.0) for v in row[1:]])
 
 
 def _pass_b(data: DataFrame, model: SvmModel) -> float:
     """``sum y`` over rows with margin < 1 at ``model``."""
-    return float(data.selectExpr(f"sum(IF({_margin_sql(model)} < 1, label, 0D)) AS g").first()["g"] or 0.0)
+    return float(data.selectExpr(f"sum(IF({_margin_sql(model)} < 1, label, 0D)) AS g").collect()[0]["g"] or 0.0)
 
 
 def _svm_batch_scans(
@@ -142,7 +142,8 @@ def svm_batch(
     n = rows if rows is not None else data.count()
     if n == 0:
         return SvmTraining(SvmModel([], 0.0))
-    return _svm_batch_scans(data, n, c, eta, eps, max_steps)
+    with without_adaptive_planning(data.sparkSession):
+        return _svm_batch_scans(data, n, c, eta, eps, max_steps)
 
 
 def first_batch_step(data: DataFrame, c: float = 100.0, eta: float = 3e-7):

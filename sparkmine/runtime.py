@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -227,3 +228,20 @@ def sized_partitions(df: DataFrame, rows: int, rows_per_partition: int = 1_000_0
     """
     parts = max(1, -(-rows // rows_per_partition))
     return df.coalesce(1) if parts == 1 else df.repartition(parts)
+
+
+@contextmanager
+def without_adaptive_planning(spark: SparkSession):
+    """Run a block with adaptive query execution off, restoring the setting afterwards.
+
+    For driver loops of small global aggregations over cached rows there is
+    no shuffle for AQE to re-plan, and its bookkeeping costs more than the
+    aggregation itself.  Jobs with real shuffles keep AQE on.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
