@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from sparkmine.runtime import literal_table, BROADCAST_MAX_ROWS, StepStore, scalar_row
+from sparkmine.runtime import BROADCAST_MAX_ROWS, StepStore, literal_table, reused, scalar_row
 
 
 def collapse_edges(edges: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def peel(edges: DataFrame, epsilons: list[float], store: StepStore) -> tuple[lis
     run_ids = F.array(*[F.lit(i) for i in range(len(runs))])
     done = store.last_finished()
     if done is None:
-        base = collapse_edges(edges)
+        base = reused(collapse_edges(edges))
         verts = _ends(base).select("id").distinct()
         cur_e = store.save("edges", 0, base.withColumn("run", F.explode(run_ids)))
         cur_v = store.save("vertices", 0, verts.withColumn("run", F.explode(run_ids)))

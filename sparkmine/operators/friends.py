@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators.pairs import co_member_pairs
+from sparkmine.runtime import reused
 
 
 def mutual_friend_counts(edges: DataFrame) -> DataFrame:
@@ -22,6 +23,7 @@ def mutual_friend_counts(edges: DataFrame) -> DataFrame:
     lists are split across tasks) and counted with map-side pre-aggregation;
     existing friends are removed by an anti join on the pair.
     """
+    edges = reused(edges)
     pairs = co_member_pairs(edges, "user_id", "friend_id")
     counts = pairs.groupBy(F.col("x").alias("user_id"), F.col("y").alias("candidate_id")).agg(
         F.count(F.lit(1)).alias("mutual")
@@ -39,6 +41,7 @@ def recommend_friends(edges: DataFrame, n: int = 10, counts: DataFrame | None =
     applies per partition before the shuffle, so a user with very many
     candidates only ships ``n`` of them from each partition.
     """
+    edges = reused(edges)
     if counts is None:
         counts = mutual_friend_counts(edges)
     w = Window.partitionBy("user_id").orderBy(F.col("mutual").desc(), F.col("candidate_id").asc())

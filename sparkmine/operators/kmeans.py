@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkmine.functions import sq_dist
-from sparkmine.runtime import literal_table, StepStore
+from sparkmine.runtime import StepStore, literal_table
 
 Centroids = dict[int, list[float]]
 

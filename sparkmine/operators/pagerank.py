@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkmine.functions import uniform
-from sparkmine.runtime import literal_table, BROADCAST_MAX_ROWS, StepStore, checkpointed, with_dense_index
+from sparkmine.runtime import BROADCAST_MAX_ROWS, StepStore, checkpointed, literal_table, reused, with_dense_index
 
 
 def transition_table(edges: DataFrame) -> DataFrame:
     """``src, dst, prob`` with ``prob = 1 / outdeg(src)``; dangling pages have no rows."""
-    e = edges.select("src", "dst").distinct()
+    e = reused(edges.select("src", "dst").distinct())
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     return e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("prob"))
 
@@ -48,7 +48,7 @@ def pagerank(
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select("src", "dst").distinct()
+    e = reused(edges.select("src", "dst").distinct())
     done = store.last_finished()
     if done is None:
         outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.runtime import broadcast_if_small
+from sparkmine.runtime import broadcast_if_small, reused
 
 DEFAULT_CHUNK = 4096
 
@@ -39,6 +39,7 @@ def co_member_pairs(
     ``right_cols`` are carried from the two sides with ``_l``/``_r`` suffixes.
     Pairs with ``x == y`` are dropped unless ``include_self``.
     """
+    df = reused(df)
     left_cols = left_cols or []
     right_cols = right_cols or []
     heavy = (

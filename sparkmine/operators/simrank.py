@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.runtime import StepStore
+from sparkmine.runtime import StepStore, reused
 
 
 def _full(scores: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def bipartite_simrank(
     finished iteration kept in ``store``.
     """
     spark = edges.sparkSession
-    e = edges.select("a", "b").distinct()
+    e = reused(edges.select("a", "b").distinct())
     na = e.select(F.col("a").alias("x"), F.col("b").alias("n"))
     nb = e.select(F.col("b").alias("x"), F.col("a").alias("n"))
     deg_a = na.groupBy("x").agg(F.count(F.lit(1)).alias("d"))

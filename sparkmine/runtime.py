@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 # Largest row count we hand to a broadcast join without letting Spark decide.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -118,6 +119,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Cache ``df`` (memory, spilling to disk) when it is not cached yet.
+
+    Operators that read their input several times call this so the input's
+    scan, parsing and deduplication run once; lost blocks are recomputed from
+    lineage.
+    """
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        return df
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None):
     """Mark ``df`` for a broadcast join only when its row count is within ``max_rows``.
 
