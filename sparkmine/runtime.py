@@ -195,6 +195,14 @@ class StepStore:
                 done.append(int(child.split("=", 1)[1]))
         return sorted(done)
 
+    def saved_steps(self, name: str) -> list[int]:
+        """Steps of table ``name`` whose write completed."""
+        done = []
+        for child in list_children(self.spark, f"{self.root}/{name}"):
+            if child.startswith("step=") and path_exists(self.spark, f"{self.root}/{name}/{child}/_SUCCESS"):
+                done.append(int(child.split("=", 1)[1]))
+        return sorted(done)
+
     def last_finished(self) -> int | None:
         steps = self.finished_steps()
         return steps[-1] if steps else None

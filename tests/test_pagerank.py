@@ -48,3 +48,23 @@ def test_estimate_error_has_all_rows(spark, sf0001):
     err = pagerank.pagerank_estimate_error(spark, sf0001).toPandas()
     assert len(err) == 12
     assert (err["mean_error"] >= 0).all()
+
+
+def test_step_by_step_walks_agree_with_bounds(spark, sf0001, monkeypatch):
+    from sparkmine.operators import pagerank as ops
+
+    # Force the per-step join plan used for graphs too large to broadcast.
+    monkeypatch.setattr(ops, "LOCAL_WALK_MAX_ENTRIES", 0)
+    ids, r = _numpy_ranks(sf0001)
+    n, walks = len(ids), 2
+    est = pagerank.pagerank_monte_carlo(spark, sf0001, walks=walks).toPandas().set_index("id").loc[ids]["estimate"].values
+    assert (np.abs(est - (r - 0.2 / n)) <= 20 * np.sqrt(0.2 * r / (n * walks)) + 5 / (n * walks)).all()
+
+
+def test_power_iteration_resumes(spark, sf0001, scratch_dir):
+    edges = pagerank._links(spark, sf0001)
+    first = pagerank.run_pagerank(edges, scratch_dir, iterations=3).toPandas().set_index("id")
+    more = pagerank.run_pagerank(edges, scratch_dir, iterations=5).toPandas().set_index("id")
+    fresh = pagerank.run_pagerank(edges, None, iterations=5).toPandas().set_index("id").loc[more.index]
+    assert np.abs(more["rank"].values - fresh["rank"].values).max() < 1e-15
+    assert len(first) == len(more)
