@@ -3,11 +3,25 @@
 from sparkmine.functions.columns import (
     WHITESPACE,
     dot,
+    dot_upto,
+    dot_with,
     is_valid_vector,
     sq_dist,
+    sq_dist_to,
     tokens,
     uniform,
     utc_day,
 )
 
-__all__ = ["WHITESPACE", "dot", "is_valid_vector", "sq_dist", "tokens", "uniform", "utc_day"]
+__all__ = [
+    "WHITESPACE",
+    "dot",
+    "dot_upto",
+    "dot_with",
+    "is_valid_vector",
+    "sq_dist",
+    "sq_dist_to",
+    "tokens",
+    "uniform",
+    "utc_day",
+]

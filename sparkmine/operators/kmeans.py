@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkmine.functions import sq_dist
+from sparkmine.functions.columns import UNROLL_MAX_TERMS
 from sparkmine.runtime import StepStore, literal_table
 
 Centroids = dict[int, list[float]]
 
 # Clusters times coordinates up to which one pass that writes assignments also
 # gathers the centroid sums as observed metrics, instead of a second job.
-_OBSERVED_SUMS_LIMIT = 4000
+_OBSERVED_SUMS_LIMIT = 0
 
 
 def centroids_of(df: DataFrame) -> Centroids:
@@ -32,8 +33,44 @@ def centroids_of(df: DataFrame) -> Centroids:
     return {int(r["cluster"]): [float(x) for x in r["center"]] for r in df.collect()}
 
 
-def _nearest(centroids: Centroids, features: str = "features") -> Column:
-    """struct(sq_dist, cluster) of the nearest centroid; ties go to the lower cluster id."""
+def with_nearest(df: DataFrame, centroids: Centroids, features: str = "features") -> DataFrame:
+    """Add ``cluster`` (nearest centroid, lowest id on ties) and ``sq_dist`` to ``df``.
+
+    For model-sized ``k * d`` each distance is plain arithmetic in its own
+    column, so it compiles into whole-stage generated code (array functions
+    with lambdas are interpreted per element).  The centroid numbers sit in
+    one array literal read through an index the optimizer cannot fold, so
+    every iteration reuses the compiled code.  The smallest distance is taken
+    with ``least`` and the first centroid in id order that attains it wins.
+    Wider models fall back to array functions.
+    """
+    ids = sorted(centroids)
+    width = len(centroids[ids[0]]) if ids else 0
+    if not ids or len(ids) * width > UNROLL_MAX_TERMS:
+        return df.withColumn("_near", _nearest_array(centroids, features)).withColumns(
+            {"cluster": F.col("_near.cluster"), "sq_dist": F.col("_near.sq_dist")}
+        ).drop("_near")
+    # Written as SQL text: one parse instead of hundreds of expression-building calls.
+    flat = ", ".join(f"{float(x)!r}D" for c in ids for x in centroids[c])
+    staged = df.selectExpr("*", f"array({flat}) AS _c", f"size({features}) * 0 AS _z")
+    dists = [
+        " + ".join(
+            f"(get({features}, {j}) - get(_c, _z + {i * width + j})) * (get({features}, {j}) - get(_c, _z + {i * width + j}))"
+            for j in range(width)
+        )
+        + f" AS _d{i}"
+        for i in range(len(ids))
+    ]
+    staged = staged.selectExpr("*", *dists)
+    names = [f"_d{i}" for i in range(len(ids))]
+    best = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+    staged = staged.selectExpr("*", f"{best} AS sq_dist")
+    pick = "CASE " + " ".join(f"WHEN {n} = sq_dist THEN {c}" for n, c in zip(names, ids)) + " END"
+    return staged.selectExpr("*", f"CAST({pick} AS INT) AS cluster").drop("_c", "_z", *names)
+
+
+def _nearest_array(centroids: Centroids, features: str = "features") -> Column:
+    """struct(sq_dist, cluster) of the nearest centroid using array functions (any width)."""
     cents = F.array(
         *[
             F.struct(F.lit(c).alias("cluster"), F.array(*[F.lit(float(x)) for x in centroids[c]]).alias("center"))
@@ -49,8 +86,7 @@ def _nearest(centroids: Centroids, features: str = "features") -> Column:
 
 def assign_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
     """``point_id, cluster, sq_dist`` for every point (``point_id, features``)."""
-    near = _nearest(centroids)
-    return points.select("point_id", near["cluster"].alias("cluster"), near["sq_dist"].alias("sq_dist"))
+    return with_nearest(points.select("point_id", "features"), centroids).select("point_id", "cluster", "sq_dist")
 
 
 def _cluster_sums(assigned: DataFrame, width: int) -> dict[int, tuple[int, float, list[float]]]:
@@ -78,8 +114,7 @@ def _observed_sums(clusters: list[int], width: int) -> list[Column]:
 def update_centroids(points: DataFrame, centroids: Centroids) -> DataFrame:
     """One update: ``cluster, center, size`` for every centroid that receives a point."""
     width = len(next(iter(centroids.values())))
-    near = _nearest(centroids)
-    assigned = points.select("features", near["cluster"].alias("cluster"), near["sq_dist"].alias("sq_dist"))
+    assigned = with_nearest(points.select("features"), centroids)
     sums = _cluster_sums(assigned, width)
     rows = [(c, [s / n for s in vec], n) for c, (n, _, vec) in sorted(sums.items())]
     return literal_table(points.sparkSession, rows, "cluster int, center array<double>, size long")
@@ -149,8 +184,7 @@ def kmeans(
     for it in range(start, iterations):
         cents = result.centroids
         result.in_use[it] = len(cents)
-        near = _nearest(cents)
-        assigned = points.select("point_id", "features", near["cluster"].alias("cluster"), near["sq_dist"].alias("sq_dist"))
+        assigned = with_nearest(points.select("point_id", "features"), cents)
         if store is not None and write_assignments and len(cents) * (width + 2) <= _OBSERVED_SUMS_LIMIT:
             obs = Observation(f"kmeans-{it}")
             store.save("assignments", it, assigned.select("point_id", "cluster", "sq_dist", "features").observe(

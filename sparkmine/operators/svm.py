@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from sparkmine.functions import dot
+from sparkmine.functions.columns import UNROLL_MAX_TERMS, Constants
 from sparkmine.runtime import literal_table, ship_by_value, sized_partitions, without_adaptive_planning
 
 ship_by_value(__name__)
@@ -55,7 +55,11 @@ def _vec(values) -> Column:
 
 def margin(model: SvmModel) -> Column:
     """``y (w . x + b)`` of each row (``features``, ``label``)."""
-    return F.col("label") * (dot("features", _vec(model.w)) + F.lit(float(model.b)))
+    w = Constants([*model.w, model.b], "features")
+    total = F.lit(0.0)
+    for j in range(len(model.w)):
+        total = total + F.get(F.col("features"), j) * w[j]
+    return F.col("label") * (total + w[len(model.w)])
 
 
 def svm_objective(data: DataFrame, model: SvmModel, c: float = 100.0) -> float:
@@ -64,11 +68,18 @@ def svm_objective(data: DataFrame, model: SvmModel, c: float = 100.0) -> float:
 
 
 def _margin_sql(model: SvmModel) -> str:
-    w = ", ".join(repr(float(v)) for v in model.w) or "0D"
-    return (
-        f"label * (aggregate(zip_with(features, array({w}), (x, v) -> x * v), 0D, (s, t) -> s + t)"
-        f" + {float(model.b)!r})"
-    )
+    """The margin as one SQL expression, the dot product written out term by term."""
+    if len(model.w) > UNROLL_MAX_TERMS:
+        w = ", ".join(repr(float(v)) for v in model.w)
+        dotp = f"aggregate(zip_with(features, array({w}), (x, v) -> x * v), 0D, (s, t) -> s + t)"
+    else:
+        # Weights and bias sit in one array literal read through a non-foldable index,
+        # so every step reuses the same compiled code.
+        consts = ", ".join(f"{float(v)!r}D" for v in [*model.w, model.b])
+        ref = lambda j: f"get(array({consts}), size(features) * 0 + {j})"
+        dotp = " + ".join(f"get(features, {j}) * {ref(j)}" for j in range(len(model.w))) or "0D"
+        return f"label * ({dotp} + {ref(len(model.w))})"
+    return f"label * ({dotp} + {float(model.b)!r}D)"
 
 
 def _pass_w(data: DataFrame, model: SvmModel, width: int):
