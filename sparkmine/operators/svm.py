@@ -76,9 +76,9 @@ def _margin_sql(model: SvmModel) -> str:
         # Weights and bias sit in one array literal read through a non-foldable index,
         # so every step reuses the same compiled code.
         consts = ", ".join(f"{float(v)!r}D" for v in [*model.w, model.b])
-        ref = lambda j: f"get(array({consts}), size(features) * 0 + {j})"
-        dotp = " + ".join(f"get(features, {j}) * {ref(j)}" for j in range(len(model.w))) or "0D"
-        return f"label * ({dotp} + {ref(len(model.w))})"
+        refs = [f"get(array({consts}), size(features) * 0 + {j})" for j in range(len(model.w) + 1)]
+        dotp = " + ".join(f"get(features, {j}) * {refs[j]}" for j in range(len(model.w))) or "0D"
+        return f"label * ({dotp} + {refs[-1]})"
     return f"label * ({dotp} + {float(model.b)!r}D)"
 
 

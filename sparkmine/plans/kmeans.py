@@ -141,7 +141,7 @@ def _two_decimals(col):
 
 
 def run_write_kmeans_results(raw_points: DataFrame, seeds: DataFrame, out_dir: str) -> DataFrame:
-    """Run k-means and write it as text in the project's layout.
+    """Run k-means and write it as plain text.
 
     ``<out_dir>/iterations/iteration=i/``: ``centroid<TAB>point`` lines, vectors
     as space-separated numbers with at most 2 decimals; ``<out_dir>/centroids``:

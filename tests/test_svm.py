@@ -15,7 +15,10 @@ def test_batch_steps_match_numpy(spark, sf001):
     x, y = _numpy_train(train.toPandas())
     c, eta = 100.0, 3e-7
     w, b = np.zeros(x.shape[1]), 0.0
-    f = lambda w, b: 0.5 * w @ w + c * np.maximum(0, 1 - y * (x @ w + b)).sum()
+
+    def f(w, b):
+        return 0.5 * w @ w + c * np.maximum(0, 1 - y * (x @ w + b)).sum()
+
     for _ in range(5):
         m = y * (x @ w + b)
         w = w - eta * (w - c * (y[m < 1, None] * x[m < 1]).sum(0))

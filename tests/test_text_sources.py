@@ -13,7 +13,7 @@ def _write(folder, name, lines):
 
 
 def test_text_layouts_round_trip(spark, scratch_dir):
-    # Small made-up files in the original line layouts.
+    # Small made-up files in the plain-text line layouts.
     b = parse_baskets(text.read_baskets(spark, _write(scratch_dir, "b.txt", ["a b c", "", "b\ta a"]))).rows
     assert sorted(list(r["items"]) for r in b.collect()) == [["a", "b"], ["a", "b", "c"]]
     adj = parse_friend_lists(text.read_adjacency(spark, _write(scratch_dir, "f.txt", ["1\t2,3", "2\t1", "5"]))).rows
