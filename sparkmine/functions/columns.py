@@ -40,11 +40,12 @@ def sq_dist(a: Column | str, b: Column | str) -> Column:
     )
 
 
-# Widths up to which array arithmetic is written out element by element.  Plain
+# Terms up to which array arithmetic is written out element by element.  Plain
 # element access and arithmetic compile into whole-stage generated code, while
 # Spark's higher-order functions (transform, zip_with, aggregate) are evaluated
-# by an interpreter per element.
-UNROLL_MAX_TERMS = 4096
+# by an interpreter per element.  Beyond this size the generated method grows
+# past what the JVM compiles well, so wide models use the array functions.
+UNROLL_MAX_TERMS = 256
 
 
 def _col(c: Column | str) -> Column:
