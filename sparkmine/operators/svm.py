@@ -185,6 +185,9 @@ def _local_kernel(models: dict, eta: float, batch_size: int, seed: int, round_no
     return run
 
 
+SHARD_MAX_ROWS = 1_000_000
+
+
 def svm_local_descent(
     data: DataFrame,
     cs: list[float],
@@ -207,7 +210,9 @@ def svm_local_descent(
     """
     spark = data.sparkSession
     n = data.count()
-    shards = shards or max(1, min(spark.sparkContext.defaultParallelism, n))
+    # Enough shards to use every task slot, and more when the data is large,
+    # so that no shard holds more than SHARD_MAX_ROWS rows in one pandas task.
+    shards = shards or max(1, min(spark.sparkContext.defaultParallelism, n), -(-n // SHARD_MAX_ROWS))
     base = data.select(
         "features", "label", F.pmod(F.xxhash64(F.lit(seed), "example_id"), F.lit(shards)).alias("shard")
     )

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``<tables_dir>/<name>.parquet``) as they appear."""
+    """Stream the files of table ``name`` as they appear in ``tables_dir``.
+
+    The table is ``<name>.parquet`` plus any later ``<name>-<part>.parquet`` files.
+    """
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(tables_dir)
