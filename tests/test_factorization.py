@@ -36,3 +36,28 @@ def test_sgd_lowers_the_objective_and_resumes(spark, sf0001, scratch_dir):
     assert [e for _, e, _ in hist2] == [4]
     tab = ops.factor_table(more).toPandas()
     assert all(len(x) == 5 and np.isfinite(x).all() for x in tab["factors"])
+
+
+def test_single_block_equals_sequential_numpy(spark, scratch_dir):
+    # Made-up ratings, including a title rated by everyone and a user with one rating.
+    rows = [(u, i, float((u * 7 + i * 3) % 5 + 1)) for u in range(1, 9) for i in range(1, 6) if (u + i) % 3 or i == 1]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    k, reg, lr, epochs, seed = 3, 0.2, 0.03, 4, 11
+    factors, _ = ops.factorize(ratings, StepStore(spark, scratch_dir), {0: (k, reg)}, epochs, lr, blocks=1, seed=seed)
+    got = ops.factor_table(factors).toPandas()
+    init = ops.init_factors(ratings, k, seed).toPandas()
+    p = {r.id: np.array(r.factors) for r in init.itertuples() if r.side == "user"}
+    q = {r.id: np.array(r.factors) for r in init.itertuples() if r.side == "item"}
+    # One block: the visit order is the seeded permutation of the ratings sorted by (user, item).
+    table = ratings.toPandas().sort_values(["user_id", "item_id"]).reset_index(drop=True)
+    for epoch in range(1, epochs + 1):
+        order = np.random.default_rng([seed, 0, 0, epoch, 0]).permutation(len(table))
+        for t in order:
+            u, i, r = table.user_id[t], table.item_id[t], table.rating[t]
+            pu, qi = p[u].copy(), q[i].copy()
+            e = r - pu @ qi
+            p[u] = pu + lr * (e * qi - reg * pu)
+            q[i] = qi + lr * (e * pu - reg * qi)
+    for r in got.itertuples():
+        want = p[r.id] if r.side == "user" else q[r.id]
+        assert np.allclose(r.factors, want, rtol=1e-9, atol=1e-12)
