@@ -33,3 +33,20 @@ def test_summary_pairs_never_fall(spark, sf0001):
     for side in ("member", "group"):
         pairs = s[s.side == side].sort_values("iteration")["pairs"].tolist()
         assert pairs == sorted(pairs)
+
+
+def test_resume_gives_the_same_scores(spark, sf0001, scratch_dir):
+    from sparkmine.sources.graphs import distinct_memberships
+    from sparkmine.sources.tables import read_table
+
+    edges = distinct_memberships(read_table(spark, sf0001, "memberships"))
+    partial = simrank.run_simrank(edges, scratch_dir, iterations=2)
+    assert partial.select("iteration").distinct().count() == 2
+    resumed = simrank.run_simrank(edges, scratch_dir, iterations=3).filter("iteration = 3").toPandas()
+    fresh = simrank.run_simrank(edges, None, iterations=3).filter("iteration = 3").toPandas()
+    key = ["side", "x", "y"]
+    a = resumed.sort_values(key).reset_index(drop=True)
+    b = fresh.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b)
+    assert (a[key].values == b[key].values).all()
+    assert np.abs(a["score"].values - b["score"].values).max() < 1e-15
