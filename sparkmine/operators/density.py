@@ -108,9 +108,15 @@ def _denser(a: tuple[int, int], b: tuple[int, int]) -> bool:
     return ea * nb > eb * na
 
 
-def peel(edges: DataFrame, epsilons: list[float], store: StepStore) -> tuple[list[PeelingRun], DataFrame]:
+def peel(
+    edges: DataFrame, epsilons: list[float], store: StepStore, vertices: DataFrame | None = None
+) -> tuple[list[PeelingRun], DataFrame]:
     """Peel ``edges`` (``lo, hi``) for every ``eps`` in ``epsilons`` at once.
 
+    The starting set is every edge end, or ``vertices`` (``id``) when given:
+    then only edges with both ends in it count and its isolated members start
+    with degree 0.
+
     Returns one :class:`PeelingRun` per ``eps`` and a table ``run, id, removed_at``
     giving the pass (from 1) in which each vertex left the set.  The densest
     set of run ``r`` is the vertices of run ``r`` with ``removed_at > best_pass``.
@@ -120,8 +126,13 @@ def peel(edges: DataFrame, epsilons: list[float], store: StepStore) -> tuple[lis
     run_ids = F.array(*[F.lit(i) for i in range(len(runs))])
     done = store.last_finished()
     if done is None:
+        if vertices is not None:
+            v = vertices.select("id").distinct()
+            edges = edges.join(v.withColumnRenamed("id", "lo"), "lo", "left_semi").join(
+                v.withColumnRenamed("id", "hi"), "hi", "left_semi"
+            )
         base = reused(collapse_edges(edges))
-        verts = _ends(base).select("id").distinct()
+        verts = _ends(base).select("id").distinct() if vertices is None else vertices.select("id").distinct()
         cur_e = store.save("edges", 0, base.withColumn("run", F.explode(run_ids)))
         cur_v = store.save("vertices", 0, verts.withColumn("run", F.explode(run_ids)))
         stats = base.agg(F.coalesce(F.sum("mult"), F.lit(0)).alias("e")).first()

@@ -39,16 +39,23 @@ def transition_table(edges: DataFrame) -> DataFrame:
     return e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("prob"))
 
 
-def vertex_table(edges: DataFrame) -> DataFrame:
-    """``id, outdeg`` for every id at either end (0 for pages without out-links)."""
+def vertex_table(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    """``id, outdeg`` for every id at either end, plus ``vertices`` when given (0 for pages without out-links)."""
     e = edges.select("src", "dst").distinct()
     outdeg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
-    ids = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    ids = e.select(F.explode(F.array("src", "dst")).alias("id"))
+    if vertices is not None:
+        ids = ids.union(vertices.select("id"))
+    ids = ids.distinct()
     return ids.join(outdeg, "id", "left").select("id", F.coalesce("outdeg", F.lit(0)).cast("long").alias("outdeg"))
 
 
 def pagerank(
-    edges: DataFrame, store: StepStore, teleport: float = 0.2, iterations: int = 40
+    edges: DataFrame,
+    store: StepStore,
+    teleport: float = 0.2,
+    iterations: int = 40,
+    vertices: DataFrame | None = None,
 ) -> DataFrame:
     """``id, rank`` after ``iterations`` synchronous power steps from ``1/N``.
 
@@ -60,7 +67,9 @@ def pagerank(
     not overload a task.  Pages without in-links get the constant teleport
     share, so no join back to the old ranks is needed.  Each step's ranks are
     written to ``store`` (lineage cut and resume point) while the dangling
-    mass for the next step is measured in the same pass.
+    mass for the next step is measured in the same pass.  ``vertices``
+    (``id``) adds pages that appear in no link; they count in ``N`` and hold
+    only teleport mass.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -70,7 +79,7 @@ def pagerank(
         outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
         has_in = e.select(F.col("dst").alias("id")).distinct().withColumn("has_in", F.lit(True))
         verts = (
-            vertex_table(e)
+            vertex_table(e, vertices)
             .join(has_in, "id", "left")
             .select("id", (F.col("outdeg") == 0).alias("dangling"), F.coalesce("has_in", F.lit(False)).alias("has_in"))
         )

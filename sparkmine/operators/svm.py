@@ -67,6 +67,20 @@ def svm_objective(data: DataFrame, model: SvmModel, c: float = 100.0) -> float:
     return 0.5 * float(np.dot(model.w, model.w)) + c * float(hinge)
 
 
+def svm_gradient(data: DataFrame, model: SvmModel, c: float = 100.0) -> tuple[list[float], float]:
+    """``(grad_w, grad_b)`` of the objective at ``model``, in one scan.
+
+    ``grad_w = w - C * sum y x`` and ``grad_b = -C * sum y``, both over the rows
+    with margin strictly below 1 (zero sums when no row violates).
+    """
+    width = len(model.w)
+    m = margin(model)
+    yv = F.when(m < 1, F.col("label")).otherwise(F.lit(0.0))
+    row = data.agg(F.sum(yv).alias("gb"), *[F.sum(yv * F.col("features")[j]).alias(f"g{j}") for j in range(width)]).first()
+    grad_w = [float(model.w[j]) - c * float(row[f"g{j}"] or 0.0) for j in range(width)]
+    return grad_w, -c * float(row["gb"] or 0.0)
+
+
 def _margin_sql(model: SvmModel) -> str:
     """The margin as one SQL expression, the dot product written out term by term."""
     if len(model.w) > UNROLL_MAX_TERMS:

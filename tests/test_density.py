@@ -51,3 +51,12 @@ def test_trace_and_resume(spark, sf0001, scratch_dir):
     trace = spark.read.parquet(f"{scratch_dir}/trace").orderBy("iteration").toPandas()
     assert trace["n_vertices"].iloc[-1] == 0
     assert (trace["degree_sum"] % 2 == 0).all()
+
+
+def test_start_set_restricts_the_graph(spark, scratch_dir):
+    edges = [(a, b) for a in range(4) for b in range(a + 1, 4)] + [(4, 5), (3, 4)]
+    df = spark.createDataFrame(edges, "lo long, hi long")
+    start = spark.createDataFrame([(i,) for i in (2, 3, 4, 5, 99)], "id long")
+    runs, removed = ops.peel(df, [0.0], StepStore(spark, scratch_dir), vertices=start)
+    assert (runs[0].n0, runs[0].e0) == (5, 3)  # (2,3), (3,4), (4,5); vertex 99 is isolated
+    assert removed.filter("id = 99").first()["removed_at"] == 1

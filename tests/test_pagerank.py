@@ -68,3 +68,15 @@ def test_power_iteration_resumes(spark, sf0001, scratch_dir):
     fresh = pagerank.run_pagerank(edges, None, iterations=5).toPandas().set_index("id").loc[more.index]
     assert np.abs(more["rank"].values - fresh["rank"].values).max() < 1e-15
     assert len(first) == len(more)
+
+
+def test_extra_vertices_hold_teleport_mass(spark, scratch_dir):
+    from sparkmine.operators import pagerank as ops
+    from sparkmine.runtime import StepStore
+
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long")
+    extra = spark.createDataFrame([(3,)], "id long")
+    ranks = {r["id"]: r["rank"] for r in ops.pagerank(edges, StepStore(spark, scratch_dir), 0.2, 40, extra).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-12
+    # Page 3 has no links: it keeps the teleport share plus its spread of dangling mass.
+    assert abs(ranks[1] - ranks[2]) < 1e-12 and ranks[3] < ranks[1]

@@ -43,3 +43,15 @@ def test_zero_margin_counts_as_correct(spark):
     data = spark.createDataFrame([([0.0], 1.0), ([0.0], -1.0)], "features array<double>, label double")
     err = ops.svm_error(data, ops.SvmModel([1.0], 0.0)).first()
     assert err["errors"] == 0 and err["error_rate"] == 0.0
+
+
+def test_gradient_matches_numpy(spark):
+    rows = [([1.0, 2.0], 1.0), ([2.0, -1.0], -1.0), ([0.5, 0.5], 1.0), ([3.0, 3.0], 1.0)]
+    data = spark.createDataFrame(rows, "features array<double>, label double")
+    model = ops.SvmModel([0.2, -0.1], 0.05)
+    gw, gb = ops.svm_gradient(data, model, c=10.0)
+    x = np.array([r[0] for r in rows])
+    y = np.array([r[1] for r in rows])
+    m = y * (x @ np.array(model.w) + model.b)
+    assert np.allclose(gw, np.array(model.w) - 10.0 * (y[m < 1, None] * x[m < 1]).sum(0))
+    assert abs(gb - (-10.0 * y[m < 1].sum())) < 1e-12
