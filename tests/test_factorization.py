@@ -61,3 +61,14 @@ def test_single_block_equals_sequential_numpy(spark, scratch_dir):
     for r in got.itertuples():
         want = p[r.id] if r.side == "user" else q[r.id]
         assert np.allclose(r.factors, want, rtol=1e-9, atol=1e-12)
+
+
+def test_initial_factors_are_used(spark, scratch_dir):
+    ratings = spark.createDataFrame([(1, 10, 4.0), (2, 10, 2.0)], "user_id long, item_id long, rating double")
+    initial = spark.createDataFrame(
+        [(0, "user", 1, [0.5, 0.5]), (0, "item", 10, [1.0, 1.0])], "model int, side string, id long, factors array<double>"
+    )
+    factors, _ = ops.factorize(ratings, StepStore(spark, scratch_dir), {0: (2, 0.0)}, epochs=0, initial=initial)
+    got = {(r["side"], r["id"]): list(r["factors"]) for r in ops.factor_table(factors).collect()}
+    assert got[("user", 1)] == [0.5, 0.5] and got[("item", 10)] == [1.0, 1.0]
+    assert got[("user", 2)] != [0.5, 0.5]
