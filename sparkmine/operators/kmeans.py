@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions import sq_dist
 from sparkmine.functions.columns import UNROLL_MAX_TERMS
-from sparkmine.runtime import StepStore, literal_table
+from sparkmine.runtime import StepStore, literal_table, reused
 
 Centroids = dict[int, list[float]]
 
@@ -220,6 +220,75 @@ def kmeans(
     return result
 
 
+def _sql_doubles(values: list[float]) -> str:
+    return "array(" + ", ".join("CAST('NaN' AS DOUBLE)" if v != v else f"{float(v)!r}D" for v in values) + ")"
+
+
+def kmeans_many(points: DataFrame, seeds: dict[str, Centroids], iterations: int = 20) -> dict[str, KMeansResult]:
+    """Several k-means runs over the same points, one aggregation per iteration for all of them.
+
+    Points are replicated once per run and the run index is part of the
+    grouping key, like a parameter grid.  Each run's centroids are padded to
+    the largest ``k`` with NaN coordinates, which never win the minimum.
+    """
+    names = sorted(seeds)
+    results = {n: KMeansResult(centroids={c: list(v) for c, v in seeds[n].items()}) for n in names}
+    if not names or not any(seeds.values()):
+        return results
+    width = len(next(v for n in names for v in seeds[n].values()))
+    base = points.select("features").withColumn("run", F.explode(F.array(*[F.lit(i) for i in range(len(names))])))
+    base = reused(base)
+    for it in range(iterations):
+        kmax = max(len(results[n].centroids) for n in names)
+        ids, flats = [], []
+        for n in names:
+            cs = sorted(results[n].centroids)
+            ids.append(cs + [-1] * (kmax - len(cs)))
+            flat = [x for c in cs for x in results[n].centroids[c]]
+            flats.append(flat + [float("nan")] * (width * (kmax - len(cs))))
+        staged = base.selectExpr(
+            "*",
+            f"element_at(array({', '.join(_sql_doubles(f) for f in flats)}), run + 1) AS _c",
+            f"element_at(array({', '.join('array(' + ', '.join(str(i) for i in row) + ')' for row in ids)}), run + 1) AS _ids",
+            "size(features) * 0 AS _z",
+        )
+        dnames = [f"_d{i}" for i in range(kmax)]
+        staged = staged.selectExpr(
+            "*",
+            *[
+                " + ".join(
+                    f"(get(features, {j}) - get(_c, _z + {i * width + j})) * (get(features, {j}) - get(_c, _z + {i * width + j}))"
+                    for j in range(width)
+                )
+                + f" AS {d}"
+                for i, d in enumerate(dnames)
+            ],
+        )
+        best = f"least({', '.join(dnames)})" if kmax > 1 else dnames[0]
+        staged = staged.selectExpr("*", f"{best} AS sq_dist")
+        pos = "CASE " + " ".join(f"WHEN {d} = sq_dist THEN {i}" for i, d in enumerate(dnames)) + " END"
+        assigned = staged.selectExpr("run", "features", "sq_dist", f"CAST(get(_ids, {pos}) AS INT) AS cluster")
+        sums = assigned.groupBy("run", "cluster").agg(
+            F.count(F.lit(1)).alias("size"),
+            F.sum("sq_dist").alias("cost"),
+            *[F.sum(F.col("features")[j]).alias(f"s{j}") for j in range(width)],
+        ).collect()
+        by_run: dict[int, dict] = {}
+        for r in sums:
+            by_run.setdefault(int(r["run"]), {})[int(r["cluster"])] = (
+                int(r["size"]), float(r["cost"]), [float(r[f"s{j}"]) for j in range(width)]
+            )
+        for i, n in enumerate(names):
+            res = results[n]
+            res.in_use[it] = len(res.centroids)
+            got = by_run.get(i, {})
+            res.centroids = {c: [v / size for v in vec] for c, (size, _, vec) in sorted(got.items())}
+            res.sizes = {c: size for c, (size, _, _) in got.items()}
+            res.history += [(it, c, size, cost) for c, (size, cost, _) in sorted(got.items())]
+    base.unpersist()
+    return results
+
+
 def history_table(spark, result: KMeansResult) -> DataFrame:
     """``iteration, cost, n_clusters`` per iteration."""
     return literal_table(spark, result.costs(), "iteration int, cost double, n_clusters int")

@@ -108,12 +108,10 @@ def kmeans_rounded_history(spark: SparkSession, tables_dir: str, centroid_set: s
 def kmeans_seed_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``centroid_set, iteration, cost, n_clusters`` for every seed set in the table."""
     sets = [r[0] for r in read_table(spark, tables_dir, "start_centroids").select("centroid_set").distinct().collect()]
-    out = None
-    for name in sorted(sets):
-        result, _ = _run(spark, tables_dir, name)
-        part = ops.history_table(spark, result).select(F.lit(name).alias("centroid_set"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    seeds = {name: _seeds(spark, tables_dir, name) for name in sorted(sets)}
+    results = ops.kmeans_many(_points(spark, tables_dir), seeds, ITERATIONS)
+    rows = [(name, it, cost, n) for name in sorted(results) for it, cost, n in results[name].costs()]
+    return literal_table(spark, rows, "centroid_set string, iteration int, cost double, n_clusters int")
 
 
 def embedding_points(embeddings: DataFrame, width: int = 64) -> DataFrame:

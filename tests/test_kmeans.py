@@ -65,3 +65,17 @@ def test_store_records_each_iteration(spark, sf0001, scratch_dir):
     store = StepStore(spark, scratch_dir)
     ops.kmeans(pts, seeds, 3, store, write_assignments=True)
     assert store.finished_steps() == [0, 1, 2]
+
+
+def test_runs_together_equal_runs_apart(spark, sf001):
+    pts = kmeans.point_table(spark, sf001)
+    seeds = {name: ops.centroids_of(kmeans.seed_centroids(spark, sf001, name)) for name in ("random", "spread")}
+    # A third made-up seed set whose far centroid loses all its points and is dropped.
+    seeds["odd"] = {0: [0.0] * 8, 5: [1e6] * 8}
+    together = ops.kmeans_many(pts, seeds, 6)
+    for name, s in seeds.items():
+        apart = ops.kmeans(pts, s, 6)
+        a, b = together[name].costs(), apart.costs()
+        assert [x[0] for x in a] == [x[0] for x in b] and [x[2] for x in a] == [x[2] for x in b]
+        assert np.allclose([x[1] for x in a], [x[1] for x in b], rtol=1e-9)
+    assert together["odd"].costs()[-1][2] == 1
