@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 import numpy as np
 import pandas as pd
@@ -104,12 +105,14 @@ def pagerank(
         n, dangling = int(stats["n"]), float(stats["d"] or 0.0)
     verts = store.load("vertices", 0)
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    # Checkpointed (the recovery source after a lost executor) and cached, since
+    # every iteration scans it; both keep its partitioning by src.
     trans = checkpointed(
         e.join(outdeg, "src")
         .join(verts.select(F.col("id").alias("dst"), F.col("dangling").alias("dst_dangling")), "dst")
         .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("prob"), "dst_dangling")
         .repartition(parts, "src")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     no_in = verts.filter(~F.col("has_in")).select("id", "dangling")
     small = n <= BROADCAST_MAX_ROWS
     for step in range(done + 1, iterations + 1):
@@ -129,6 +132,7 @@ def pagerank(
         )
         dangling = float(obs.get["d"] or 0.0)
         store.release("ranks", step - 1)
+    trans.unpersist()
     return ranks.select("id", "rank")
 
 
