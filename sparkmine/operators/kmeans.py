@@ -14,8 +14,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_EVEN, Decimal
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from sparkmine.functions import sq_dist
 from sparkmine.functions.columns import UNROLL_MAX_TERMS
@@ -23,9 +24,6 @@ from sparkmine.runtime import StepStore, literal_table, reused
 
 Centroids = dict[int, list[float]]
 
-# Clusters times coordinates up to which one pass that writes assignments also
-# gathers the centroid sums as observed metrics, instead of a second job.
-_OBSERVED_SUMS_LIMIT = 0
 
 
 def centroids_of(df: DataFrame) -> Centroids:
@@ -101,16 +99,6 @@ def _cluster_sums(assigned: DataFrame, width: int) -> dict[int, tuple[int, float
     }
 
 
-def _observed_sums(clusters: list[int], width: int) -> list[Column]:
-    out = []
-    for c in clusters:
-        hit = F.col("cluster") == F.lit(c)
-        out.append(F.sum(hit.cast("long")).alias(f"n_{c}"))
-        out.append(F.sum(F.when(hit, F.col("sq_dist"))).alias(f"cost_{c}"))
-        out += [F.sum(F.when(hit, F.col("features")[j])).alias(f"s_{c}_{j}") for j in range(width)]
-    return out
-
-
 def update_centroids(points: DataFrame, centroids: Centroids) -> DataFrame:
     """One update: ``cluster, center, size`` for every centroid that receives a point."""
     width = len(next(iter(centroids.values())))
@@ -185,20 +173,13 @@ def kmeans(
         cents = result.centroids
         result.in_use[it] = len(cents)
         assigned = with_nearest(points.select("point_id", "features"), cents)
-        if store is not None and write_assignments and len(cents) * (width + 2) <= _OBSERVED_SUMS_LIMIT:
-            obs = Observation(f"kmeans-{it}")
-            store.save("assignments", it, assigned.select("point_id", "cluster", "sq_dist", "features").observe(
-                obs, *_observed_sums(sorted(cents), width)
-            ).drop("features"))
-            m = obs.get
-            sums = {
-                c: (int(m[f"n_{c}"] or 0), float(m[f"cost_{c}"] or 0.0), [float(m[f"s_{c}_{j}"] or 0.0) for j in range(width)])
-                for c in cents
-                if (m[f"n_{c}"] or 0) > 0
-            }
+        if store is not None and write_assignments:
+            # Assign once: the cached assignment feeds both the sums and the written table.
+            assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
+            sums = _cluster_sums(assigned, width)
+            store.save("assignments", it, assigned.select("point_id", "cluster", "sq_dist"))
+            assigned.unpersist()
         else:
-            if store is not None and write_assignments:
-                store.save("assignments", it, assigned.select("point_id", "cluster", "sq_dist"))
             sums = _cluster_sums(assigned, width)
         new = {}
         for c, (n, cost, vec) in sorted(sums.items()):
