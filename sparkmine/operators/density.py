@@ -25,7 +25,6 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from sparkmine.runtime import BROADCAST_MAX_ROWS, StepStore, literal_table, reused, scalar_row
 
@@ -140,7 +139,8 @@ def peel(
         store.finish(0, {"run": -1, "n": int(n0), "e": int(e0)})
         start = 1
     else:
-        cur_e, cur_v = store.load("edges", done), store.load("vertices", done)
+        cur_e = store.load("edges", done)
+        cur_v = store.load("vertices", 0) if done == 0 else store.load("scored", done).filter(~F.col("gone")).select("run", "id")
         start = done + 1
     hist = store.history().collect()
     for row in hist:
@@ -168,27 +168,22 @@ def peel(
             "decimal(38,0)"
         )
         rhs = F.element_at(limit, F.col("run")).cast("decimal(38,0)")
+        scored_obs = Observation(f"scored-{step}")
         scored = (
             cur_v.filter(F.col("run").isin(active))
             .join(deg, ["run", "id"], "left")
             .select("run", "id", (lhs <= rhs).alias("gone"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        kept_obs = Observation(f"kept-{step}")
-        kept = scored.filter(~F.col("gone")).select("run", "id").observe(
-            kept_obs, *[F.sum((F.col("run") == i).cast("long")).alias(f"n{i}") for i in active]
-        )
-        nxt_v = store.save("vertices", step, kept)
-        gone_obs = Observation(f"gone-{step}")
-        removed = store.save(
-            "removed",
-            step,
-            scored.filter("gone")
-            .select("run", "id", F.lit(step).alias("removed_at"))
-            .observe(gone_obs, F.count(F.lit(1)).alias("n")),
+            .observe(
+                scored_obs,
+                F.sum(F.col("gone").cast("long")).alias("n_gone"),
+                *[F.sum(((F.col("run") == i) & ~F.col("gone")).cast("long")).alias(f"n{i}") for i in active],
+            )
         )
-        scored.unpersist()
-        n_removed = gone_obs.get["n"]
+        # One table per pass: the members of S with a flag for those this pass removes.
+        scored = store.save("scored", step, scored)
+        nxt_v = scored.filter(~F.col("gone")).select("run", "id")
+        n_removed = int(scored_obs.get["n_gone"] or 0)
+        removed = scored.filter("gone").select("run", "id")
         gone = F.broadcast(removed) if n_removed <= BROADCAST_MAX_ROWS else removed
         gone = gone.select("run", F.col("id").alias("_gone"))
         edge_obs = Observation(f"edges-{step}")
@@ -199,7 +194,7 @@ def peel(
             .observe(edge_obs, *[F.sum(F.when(F.col("run") == i, F.col("mult"))).alias(f"e{i}") for i in active])
         )
         nxt_e = store.save("edges", step, nxt_e)
-        n_by_run, e_by_run = kept_obs.get, edge_obs.get
+        n_by_run, e_by_run = scored_obs.get, edge_obs.get
         rows = []
         for i in active:
             n, e = int(n_by_run.get(f"n{i}") or 0), int(e_by_run.get(f"e{i}") or 0)
@@ -217,8 +212,7 @@ def peel(
                 F.element_at(F.array(*[F.lit(r[3]) for r in rows]), F.col("_i") + 1).cast("long").alias("e"),
             ),
         )
-        for name in ("edges", "vertices"):
-            store.release(name, step - 1)
+        store.release("edges", step - 1)
         cur_e, cur_v = nxt_e, nxt_v
         step += 1
 
@@ -228,8 +222,9 @@ def peel(
             if _denser(r.size_edges(p), r.size_edges(best)):
                 best = p
         r.best_pass = best
-    removed_all = spark.read.parquet(f"{store.root}/removed")
-    return runs, removed_all.select("run", "id", "removed_at")
+    scored_all = spark.read.option("basePath", f"{store.root}/scored").parquet(f"{store.root}/scored")
+    removed_all = scored_all.filter("gone").select("run", "id", F.col("step").cast("int").alias("removed_at"))
+    return runs, removed_all
 
 
 def peeling_trace_table(spark, run: PeelingRun) -> DataFrame:
