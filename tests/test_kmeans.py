@@ -79,3 +79,19 @@ def test_runs_together_equal_runs_apart(spark, sf001):
         assert [x[0] for x in a] == [x[0] for x in b] and [x[2] for x in a] == [x[2] for x in b]
         assert np.allclose([x[1] for x in a], [x[1] for x in b], rtol=1e-9)
     assert together["odd"].costs()[-1][2] == 1
+
+
+def test_text_output_layout(spark, sf0001, scratch_dir):
+    import re
+
+    from sparkmine.sources.tables import read_table
+
+    seeds = kmeans.seed_centroids(spark, sf0001)
+    cost = [r["value"] for r in kmeans.run_write_kmeans_results(read_table(spark, sf0001, "points"), seeds, scratch_dir).collect()]
+    assert len(cost) == 20 and all(re.fullmatch(r"Iteration: \d+ Cost: \S+", line) for line in cost)
+    number = r"-?\d+(\.\d{1,2})?"
+    cents = [r["value"] for r in spark.read.text(f"{scratch_dir}/centroids").collect()]
+    assert cents and all(re.fullmatch(rf"{number}( {number}){{7}}", line) for line in cents)
+    lines = spark.read.text(f"{scratch_dir}/iterations/iteration=0").collect()
+    assert len(lines) == kmeans.point_table(spark, sf0001).count()
+    assert all(re.fullmatch(rf"{number}( {number}){{7}}\t{number}( {number}){{7}}", r["value"]) for r in lines)
