@@ -31,8 +31,8 @@ ship_by_value(__name__)
 WORD_BITS, CONTEXT_BITS = 48, 32
 # Hashes of the marks before the first and after the last word of a text.
 BEGIN, END = 1, 2
-PARTS_BITS = 6
-SLICE_BYTES = 12 << 20
+PARTS_BITS = 8
+SLICE_BYTES = 6 << 20
 
 
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
