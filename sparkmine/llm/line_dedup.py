@@ -87,22 +87,26 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_key, text, chunks`` to one ``doc_key, chunk, body`` row per listed chunk."""
-    for batch in (part for whole in batches for part in text_slices(whole, "text")):
-        keys, places, bodies = [], [], []
-        texts = batch["text"].cast(pa.large_binary()).to_pylist()
-        for key, text, listed in zip(batch["doc_key"].to_pylist(), texts, batch["chunks"].to_pylist()):
-            lines = text.split(b"\n")
-            cut = cut_lines(lines)
-            for i in listed:
-                keys.append(key)
-                places.append(i)
-                bodies.append(b"\n".join(lines[cut[i].first_line : cut[i].end_line]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(bodies, pa.binary())],
-            ["doc_key", "chunk", "body"],
-        )
+def _chunk_texts(key: str, listed: str):
+    """Documents with a list of chunk numbers to one ``doc_key, chunk, body`` row per listed chunk."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+            keys, places, bodies = [], [], []
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            for doc, text, wanted in zip(batch[key].to_pylist(), texts, batch[listed].to_pylist()):
+                lines = text.split(b"\n")
+                cut = cut_lines(lines)
+                for i in wanted:
+                    keys.append(doc)
+                    places.append(i)
+                    bodies.append(b"\n".join(lines[cut[i].first_line : cut[i].end_line]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(bodies, pa.binary())],
+                ["doc_key", "chunk", "body"],
+            )
+
+    return rows
 
 
 def _remaining(texts: pd.Series, drops: pd.Series) -> pd.Series:
@@ -117,25 +121,23 @@ def _remaining(texts: pd.Series, drops: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of ``docs`` (``doc_id``, ``text``) that repeat an earlier one: ``doc_key, chunk``.
+def repeated_chunks(keyed: DataFrame, key: str) -> DataFrame:
+    """Chunks of ``keyed`` (``text`` and the document key in column ``key``) that repeat an earlier one: ``doc_key, chunk``.
 
     The first copy, by smallest document key and then place, is not listed.
     """
-    texts = docs.where(F.length("text") > 0).select(text_key().alias("doc_key"), "text")
-    chunks = texts.mapInArrow(_chunk_rows, "doc_key long, chunk int, hash long").distinct()
-    chunks = checkpointed(chunks)
+    texts = keyed.where(F.length("text") > 0).select(F.col(key).alias("doc_key"), "text")
+    chunks = checkpointed(texts.mapInArrow(_chunk_rows, "doc_key long, chunk int, hash long").distinct())
     first = chunks.groupBy("hash").agg(
         F.min(F.struct("doc_key", "chunk")).alias("first"), F.count(F.lit(1)).alias("copies")
     ).where("copies > 1").select("hash", "first")
     repeats = checkpointed(chunks.join(first, "hash").select("hash", "doc_key", "chunk", "first"))
 
-    wanted = repeats.groupBy("doc_key").agg(F.collect_list("chunk").alias("chunks"))
-    bodies = (
-        texts.join(wanted, "doc_key").mapInArrow(_chunk_texts, "doc_key long, chunk int, body binary")
-        .dropDuplicates(["doc_key", "chunk"])
-    )
-    copies = repeats.join(bodies, ["doc_key", "chunk"])
+    listed = free_name(keyed, "chunks")
+    wanted = repeats.groupBy(F.col("doc_key").alias(key)).agg(F.collect_list("chunk").alias(listed))
+    # All columns pass through here, so that Spark can use the same shuffle of the documents for their final join.
+    bodies = keyed.join(wanted, key).mapInArrow(_chunk_texts(key, listed), "doc_key long, chunk int, body binary")
+    copies = repeats.join(bodies.dropDuplicates(["doc_key", "chunk"]), ["doc_key", "chunk"])
     is_first = (F.col("first.doc_key") == F.col("doc_key")) & (F.col("first.chunk") == F.col("chunk"))
     kept = copies.where(is_first).select("hash", F.col("body").alias("kept_body"))
     return copies.where(~is_first).join(kept, "hash").where(F.col("body") == F.col("kept_body")).select("doc_key", "chunk")
@@ -152,7 +154,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     key, drop, count = (free_name(docs, n) for n in ("doc_key", "drop_chunks", "removed_chunks"))
     remaining = F.pandas_udf(_remaining, "string")
-    listed = repeated_chunks(docs).groupBy(F.col("doc_key").alias(key)).agg(F.collect_set("chunk").alias(drop))
-    marked = docs.withColumn(key, text_key()).join(listed, key, "left")
+    keyed = docs.withColumn(key, text_key())
+    listed = repeated_chunks(keyed, key).groupBy(F.col("doc_key").alias(key)).agg(F.collect_set("chunk").alias(drop))
+    marked = keyed.join(listed, key, "left")
     columns = [remaining("text", drop).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return marked.select(*columns, F.coalesce(F.size(drop), F.lit(0)).alias(count))
