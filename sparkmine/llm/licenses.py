@@ -9,6 +9,10 @@ file mostly carries its licence as a one-line notice.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +27,34 @@ EQUIVALENT_WORDS = {
 }
 
 
-def canonical_text(text: Column) -> Column:
-    """``text`` in lower case, without copyright lines and punctuation, in one spelling and single spaces."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[\s*#/;-]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
-    out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
-    odd = out.rlike(rf"\b(?:{'|'.join(EQUIVALENT_WORDS)})\b")
-    same = out
+COPYRIGHT_MARKS = ("copyright", "(c)", "©")
+
+
+def _contains_any(column: str, words: Iterable[str]) -> Column:
+    return reduce(operator.or_, [F.contains(F.col(column), F.lit(w)) for w in words])
+
+
+def with_canonical_lines(df: DataFrame, text: str, lines: str) -> DataFrame:
+    """Replace column ``text`` by ``lines``: its lines in lower case, one spelling and single spaces.
+
+    Copyright lines become empty.  Each step is its own projection, so that Spark
+    computes it once however often the next step refers to it; the costly
+    replacements run only on texts that hold what they look for.
+    """
+    df = df.withColumn(text, F.lower(text))
+    no_marks = F.regexp_replace(text, r"(?m)^[ \t*#/;-]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
+    df = df.withColumn(text, F.when(_contains_any(text, COPYRIGHT_MARKS), no_marks).otherwise(F.col(text)))
+    df = df.withColumn(text, F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
+    same = F.col(text)
     for spelling, standard in EQUIVALENT_WORDS.items():
         same = F.regexp_replace(same, rf"\b{spelling}\b", standard)
-    return F.when(odd, same).otherwise(out)
+    df = df.withColumn(text, F.when(_contains_any(text, EQUIVALENT_WORDS), same).otherwise(F.col(text)))
+    return df.withColumn(lines, F.transform(F.split(text, "\n"), lambda x: F.trim(x))).drop(text)
 
 
-def license_digest(text: Column) -> Column:
-    """Digest of the canonical form; null when nothing is left of the text."""
-    plain = canonical_text(text)
-    return F.when(plain != "", F.sha2(plain, 256))
+def whole_text(lines: str) -> Column:
+    """The canonical text that canonical ``lines`` make up."""
+    return F.array_join(F.array_remove(lines, ""), " ")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -56,12 +73,15 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     replaces licences (``license_id, text``); equal texts under several ids all match.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    digests = known.select("license_id", license_digest(F.col("text")).alias("digest")).dropna().distinct()
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    whole = F.array(F.struct(F.lit(0).alias("line"), F.col("text").alias("part")))
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct((i + 1).alias("line"), x.alias("part")))
-    parts = texts.select("doc_id", F.inline(F.when(F.instr("text", "\n") > 0, F.concat(whole, lines)).otherwise(whole)))
-    hits = parts.select("doc_id", "line", license_digest(F.col("part")).alias("digest")).join(
+    digests = with_canonical_lines(known.select("license_id", "text").dropna(), "text", "lines")
+    digests = digests.select("license_id", whole_text("lines").alias("part")).where("part != ''")
+    digests = digests.select("license_id", F.sha2("part", 256).alias("digest")).distinct()
+
+    texts = with_canonical_lines(docs.select("doc_id", "text").where(F.col("text").isNotNull()), "text", "lines")
+    whole = F.array(F.struct(F.lit(0).alias("line"), whole_text("lines").alias("part")))
+    each = F.transform("lines", lambda x, i: F.struct((i + 1).alias("line"), x.alias("part")))
+    parts = texts.select("doc_id", F.inline(F.when(F.size("lines") > 1, F.concat(whole, each)).otherwise(whole)))
+    hits = parts.where("part != ''").select("doc_id", "line", F.sha2("part", 256).alias("digest")).join(
         broadcast_if_small(digests), "digest"
     )
     scope = F.when(F.col("line") == 0, "document").otherwise("line")
