@@ -111,5 +111,4 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with passages removed that an earlier document holds already."""
-    kept = line_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "text", "removed_chunks")
+    return line_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
