@@ -66,10 +66,10 @@ def render_turns(turns: list[Turn], template: Template) -> Rendered:
     for i, (role, _) in enumerate(turns):
         before, text = text, template(turns[: i + 1])
         probes = [template([*turns[:i], (role, letter)]) for letter in "xy"]
-        if not text.startswith(before) or not probes[0].startswith(before):
+        if not all(out.startswith(before) for out in (text, *probes)):
             return Rendered(template(turns), None)
-        start = len(os.path.commonprefix(probes))
-        spans.append((start, len(text) - (len(probes[0]) - start - 1)))
+        mark = len(before) + len(os.path.commonprefix([p[len(before) :] for p in probes]))
+        spans.append((mark, len(text) - (len(probes[0]) - mark - 1)))
     return Rendered(text, spans)
 
 
