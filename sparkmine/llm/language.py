@@ -44,6 +44,8 @@ SCRIPT_SHARE = 0.02
 # Price of a change of language, in nats: about three clear words.
 SWITCH_PENALTY = 20.0
 UNDETERMINED = "und"
+# Text whose words are scored at once, and text whose paths are found together, in bytes.
+SCORED_BYTES, PATH_BYTES = 2 << 20, 10 << 20
 
 
 @dataclass
@@ -134,7 +136,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", SCORED_BYTES)):
             runs = letter_runs(batch["text"], letters)
             coded = batch["lang"].dictionary_encode()
             langs = coded.indices.to_numpy(zero_copy_only=False)
@@ -199,9 +201,8 @@ def best_path(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarr
     longest = int(sizes.max(initial=0))
     active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(longest), side="right")
     step_start = np.r_[0, np.cumsum(active)]
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    step = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = step_start[step] + place[text]
+    at = np.arange(len(scores)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = step_start[at] + np.repeat(place, sizes)
     by_step = np.empty_like(scores)
     by_step[at] = scores
 
@@ -242,7 +243,7 @@ class Labelled:
 def label_words(batch: pa.RecordBatch, model: LanguageModel, letters: Letters, penalty: float) -> Labelled:
     """Label every word of the ``text`` column of ``batch``."""
     sizes, scores, starts, ends = [], [], [], []
-    for part in text_slices(batch, "text"):
+    for part in text_slices(batch, "text", SCORED_BYTES):
         runs = letter_runs(part["text"], letters)
         sizes.append(np.bincount(runs.text, minlength=part.num_rows))
         scores.append(word_scores(runs, model))
@@ -269,9 +270,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     letters, languages = letter_tables(), model.languages
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole, "text", PATH_BYTES)):
             found = label_words(batch, model, letters, penalty)
             text, label, total = found.text, found.label, found.letters.sum(axis=1)
             edge = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (label[1:] != label[:-1])][: len(text)])
@@ -311,9 +310,11 @@ def in_known_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found = label_words(batch, model, letters, penalty).letters
+            at = 0
+            for part in text_slices(batch, "text", PATH_BYTES):
+                found = label_words(part, model, letters, penalty).letters
                 stays = found.max(axis=1) >= np.maximum(min_score * found.sum(axis=1), 1)
-                yield batch.filter(pa.array(stays))
+                yield batch.slice(at, part.num_rows).filter(pa.array(stays))
+                at += part.num_rows
 
     return docs.mapInArrow(rows, docs.schema) if model.languages else docs.limit(0)
