@@ -42,8 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, token_ids`` and the ``text`` decoded from them, for a look at what the model will see."""
-    vocab = bpe.read_vocabulary(tokenizer_path())
-    return bpe.decode_documents(bpe.encode_documents(docs, vocab), vocab)
+    return bpe.encode_and_decode(docs, bpe.read_vocabulary(tokenizer_path()))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 NO_PAIR = np.int32(2**31 - 1)
 # Longest piece, in bytes, that is merged by scanning its rank row.
 SHORT_PIECE = 48
+# Text split into pieces at once, in bytes.
+ENCODED_BYTES = 2 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -195,31 +197,20 @@ def encode_texts(texts: list[str], vocab: Vocabulary) -> tuple[np.ndarray, np.nd
     return gather(tokens, bounds, codes), sizes[ends]
 
 
-def encode_documents(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """``doc_id, token_ids`` of every row of ``docs`` (``doc_id``, ``text``).
+Rows = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    Whole texts are encoded, with no tokens added around them.  Null and empty
-    texts have no tokens; repeated rows and null ids stay as they are; other
-    columns are ignored.
-    """
 
+def _encode(vocab: Vocabulary) -> Rows:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", ENCODED_BYTES)):
             tokens, bounds = encode_texts(batch["text"].to_pylist(), vocab)
             ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "token_ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, token_ids array<int>")
+    return rows
 
 
-def decode_documents(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Add ``text`` to ``doc_id, token_ids``: the tokens' bytes, end to end, read as UTF-8.
-
-    Bytes that are no UTF-8 become the replacement character; ids outside the
-    vocabulary raise an error; null lists give null.
-    """
-
+def _decode(vocab: Vocabulary) -> Rows:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
@@ -233,5 +224,37 @@ def decode_documents(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
                 [batch["doc_id"], batch["token_ids"], pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"]
             )
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "token_ids").mapInArrow(rows, f"doc_id {kind}, token_ids array<int>, text string")
+    return rows
+
+
+def _id_type(df: DataFrame) -> str:
+    return df.schema["doc_id"].dataType.simpleString()
+
+
+def encode_documents(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """``doc_id, token_ids`` of every row of ``docs`` (``doc_id``, ``text``).
+
+    Whole texts are encoded, with no tokens added around them.  Null and empty
+    texts have no tokens; repeated rows and null ids stay as they are; other
+    columns are ignored.
+    """
+    return docs.select("doc_id", "text").mapInArrow(_encode(vocab), f"doc_id {_id_type(docs)}, token_ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Add ``text`` to ``doc_id, token_ids``: the tokens' bytes, end to end, read as UTF-8.
+
+    Bytes that are no UTF-8 become the replacement character; ids outside the
+    vocabulary raise an error; null lists give null.
+    """
+    schema = f"doc_id {_id_type(encoded)}, token_ids array<int>, text string"
+    return encoded.select("doc_id", "token_ids").mapInArrow(_decode(vocab), schema)
+
+
+def encode_and_decode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """:func:`decode_documents` of :func:`encode_documents`, in one pass of one worker per task."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode(vocab)(_encode(vocab)(batches))
+
+    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {_id_type(docs)}, token_ids array<int>, text string")

@@ -53,8 +53,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text decoded from them."""
-    vocab = bpe.read_vocabulary(tokenizer_path())
-    decoded = bpe.decode_documents(bpe.encode_documents(read_table(spark, tables_dir, "documents"), vocab), vocab)
+    decoded = bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), bpe.read_vocabulary(tokenizer_path()))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",

@@ -45,7 +45,7 @@ SCRIPT_SHARE = 0.02
 SWITCH_PENALTY = 20.0
 UNDETERMINED = "und"
 # Text whose words are scored at once, and text whose paths are found together, in bytes.
-SCORED_BYTES, PATH_BYTES = 2 << 20, 10 << 20
+SCORED_BYTES, PATH_BYTES = 1 << 20, 6 << 20
 
 
 @dataclass

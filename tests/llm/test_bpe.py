@@ -42,6 +42,8 @@ def test_documents_round_trip(spark, vocab, library, sf0001):
     odd = literal_table(spark, [(None, "null id"), (7, None), (7, None), (8, "")], "doc_id long, text string")
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").unionByName(odd).withColumn("token_ids", F.lit(0))
     rows = bpe.decode_documents(bpe.encode_documents(docs, vocab), vocab).collect()
+    once = bpe.encode_and_decode(docs, vocab).collect()
+    assert sorted(map(str, once)) == sorted(map(str, rows))
     want = sorted((str(r["doc_id"]), r["text"] or "") for r in docs.collect())
     assert sorted((str(r["doc_id"]), r["text"]) for r in rows) == want
     assert all(r["token_ids"] == library.encode(r["text"], add_special_tokens=False).ids for r in rows)
