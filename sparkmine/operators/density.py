@@ -158,7 +158,7 @@ def peel(
         # Remove v when deg(v) * n * den <= 2 * num * e, with 1 + eps = num / den: exact integers.
         bounds = {}
         for i in active:
-            frac = Fraction(str(1 + runs[i].epsilon))
+            frac = 1 + Fraction(str(runs[i].epsilon))
             n, e = sizes[i]
             bounds[i] = (n * frac.denominator, 2 * frac.numerator * e)
         scale = F.create_map(*[x for i in active for x in (F.lit(i), F.lit(bounds[i][0]))])
@@ -222,6 +222,9 @@ def peel(
             if _denser(r.size_edges(p), r.size_edges(best)):
                 best = p
         r.best_pass = best
+    if all(r.passes == 0 for r in runs):  # nothing to peel
+        nothing = spark.range(0)
+        return runs, nothing.select(F.lit(0).alias("run"), "id", F.lit(0).alias("removed_at"))
     scored_all = spark.read.option("basePath", f"{store.root}/scored").parquet(f"{store.root}/scored")
     removed_all = scored_all.filter("gone").select("run", "id", F.col("step").cast("int").alias("removed_at"))
     return runs, removed_all

@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-import numpy as np
-import pandas as pd
-
 from sparkmine.functions import uniform
 from sparkmine.runtime import (
     BROADCAST_MAX_ROWS,
@@ -23,15 +20,9 @@ from sparkmine.runtime import (
     checkpointed,
     literal_table,
     reused,
-    ship_by_value,
     with_dense_index,
 )
 
-ship_by_value(__name__)
-
-# Largest vertices + edges for which walkers run against a broadcast copy of the graph.
-LOCAL_WALK_MAX_ENTRIES = 10_000_000
-
 
 def transition_table(edges: DataFrame) -> DataFrame:
     """``src, dst, prob`` with ``prob = 1 / outdeg(src)``; dangling pages have no rows."""
@@ -138,13 +129,23 @@ def pagerank(
 
 def top_ranked(ranks: DataFrame, n: int = 100, rel_tol: float = 1e-12) -> DataFrame:
     """``position, id, rank`` of the ``n`` highest ranks; ranks equal within ``rel_tol`` go by smaller id."""
-    top = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(n + 50).toPandas()
-    if top.empty:
+    first = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(n).agg(F.min("rank")).first()[0]
+    if first is None:
         return literal_table(ranks.sparkSession, [], "position int, id long, rank double")
-    peak = float(top["rank"].max())
-    top["_key"] = (top["rank"] / (peak * rel_tol)).round()
-    top = top.sort_values(["_key", "id"], ascending=[False, True]).head(n)
-    rows = [(i + 1, int(r.id), float(r.rank)) for i, r in enumerate(top.itertuples())]
+    # Pages clearly above the n-th rank (fewer than n), then those tied with it by smallest id.
+    above = ranks.where(F.col("rank") > first * (1 + rel_tol))
+    tied = ranks.where(F.col("rank").between(first * (1 - rel_tol), first * (1 + rel_tol))).orderBy("id").limit(n)
+    clear = [(int(r["id"]), float(r["rank"])) for r in above.collect()]
+    clear.sort(key=lambda x: (-x[1], x[0]))
+    groups: list[list[tuple[int, float]]] = []
+    for page in clear:
+        if groups and groups[-1][0][1] - page[1] <= rel_tol * groups[-1][0][1]:
+            groups[-1].append(page)
+        else:
+            groups.append([page])
+    ordered = [page for group in groups for page in sorted(group)]
+    ordered += [(int(r["id"]), float(r["rank"])) for r in tied.collect()]
+    rows = [(i + 1, page, rank) for i, (page, rank) in enumerate(ordered[:n])]
     return literal_table(ranks.sparkSession, rows, "position int, id long, rank double")
 
 
@@ -189,15 +190,11 @@ def random_walk_visits(
     it moves to a uniform out-neighbour, or to a uniform vertex when it has
     none.  Draws are keyed by ``(seed, start, r, step)``, so a rerun repeats.
     Each step's walkers are written to ``store`` (the resume point) and the
-    loop ends when none is left.  Graphs small enough to broadcast (checked
-    against ``LOCAL_WALK_MAX_ENTRIES``) take :func:`random_walk_visits_broadcast`
-    instead, which runs all steps in one job.  Returns ``id, r, visits`` per walk index
+    loop ends when none is left.  Returns ``id, r, visits`` per walk index
     ``r`` (so estimates for fewer walks per vertex reuse the same walks) and N.
     """
     spark = edges.sparkSession
     edge_tab, verts, n = walk_tables(edges)
-    if n + edge_tab.count() <= LOCAL_WALK_MAX_ENTRIES:
-        return random_walk_visits_broadcast(verts, edge_tab, n, walks, teleport, seed, count_start), n
     done = store.last_finished()
     if done is None:
         start = verts.select(
@@ -237,91 +234,6 @@ def random_walk_visits(
     return visited, n
 
 
-_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
-_MIX2 = np.uint64(0x94D049BB133111EB)
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _draw(seed: int, start: np.ndarray, r: np.ndarray, step: int, lane: int) -> np.ndarray:
-    """Uniform [0, 1) draws keyed by (seed, start, walk, step, lane): SplitMix64 over a mixed key."""
-    with np.errstate(over="ignore"):
-        z = np.uint64(seed & 0xFFFFFFFFFFFFFFFF) * _GOLDEN
-        z = z ^ (start.astype(np.uint64) * _MIX1)
-        z = z ^ (r.astype(np.uint64) * _MIX2 + np.uint64(step) * _GOLDEN + np.uint64(lane))
-        z = z + _GOLDEN
-        z = (z ^ (z >> np.uint64(30))) * _MIX1
-        z = (z ^ (z >> np.uint64(27))) * _MIX2
-        z = z ^ (z >> np.uint64(31))
-    return (z >> np.uint64(11)).astype(np.float64) / float(2**53)
-
-
-def _local_walk_kernel(graph, n: int, walks: int, teleport: float, seed: int, count_start: bool):
-    """Per-partition walker simulation against the broadcast graph (CSR by vertex index)."""
-
-    def run(batches):
-        first, outdeg, target = graph.value
-        for pdf in batches:
-            starts = pdf["vidx"].to_numpy(dtype=np.int64)
-            start = np.repeat(starts, walks)
-            r = np.tile(np.arange(walks, dtype=np.int64), len(starts))
-            pos = start.copy()
-            if not len(pos):
-                continue
-            # Visits are kept as (walk index, vertex) codes and counted once per batch,
-            # so memory follows the batch's walkers, not the graph size.
-            seen = [r * n + pos] if count_start else []
-            step = 0
-            while len(pos):
-                step += 1
-                go = _draw(seed, start, r, step, 0) >= teleport
-                start, r, pos = start[go], r[go], pos[go]
-                u = _draw(seed, start, r, step, 1)
-                deg = outdeg[pos]
-                moved = np.where(
-                    deg > 0,
-                    target[first[pos] + np.minimum((u * deg).astype(np.int64), np.maximum(deg - 1, 0))],
-                    np.minimum((u * n).astype(np.int64), n - 1),
-                )
-                pos = moved
-                seen.append(r * n + pos)
-            if seen:
-                codes, counts = np.unique(np.concatenate(seen), return_counts=True)
-                yield pd.DataFrame({"vidx": codes % n, "r": (codes // n).astype(np.int32), "visits": counts.astype(np.int64)})
-
-    return run
-
-
-def random_walk_visits_broadcast(
-    verts: DataFrame, edge_tab: DataFrame, n: int, walks: int, teleport: float, seed: int, count_start: bool
-) -> DataFrame:
-    """Walk visits ``id, r, visits`` with the graph broadcast to every task.
-
-    Only for graphs whose vertex and edge count is within
-    ``LOCAL_WALK_MAX_ENTRIES``; the walkers stay partitioned by start vertex
-    and each task runs its walkers to the end, so the whole simulation is one
-    job.  Draws depend only on (seed, start, walk, step).
-    """
-    spark = verts.sparkSession
-    v = verts.select("vidx", "first", "outdeg").toPandas().sort_values("vidx")
-    e = edge_tab.join(verts.select(F.col("id").alias("dst"), F.col("vidx").alias("dst_vidx")), "dst").select(
-        "gidx", "dst_vidx"
-    ).toPandas().sort_values("gidx")
-    graph = spark.sparkContext.broadcast(
-        (
-            v["first"].to_numpy(dtype=np.int64),
-            v["outdeg"].to_numpy(dtype=np.int64),
-            e["dst_vidx"].to_numpy(dtype=np.int64),
-        )
-    )
-    visits = (
-        verts.select("vidx")
-        .mapInPandas(_local_walk_kernel(graph, n, walks, teleport, seed, count_start), "vidx long, r int, visits long")
-        .groupBy("vidx", "r")
-        .agg(F.sum("visits").alias("visits"))
-    )
-    return visits.join(verts.select("vidx", "id"), "vidx").select("id", "r", "visits")
-
-
 def monte_carlo_estimate(visited: DataFrame, verts: DataFrame, n: int, walks: int, teleport: float = 0.2) -> DataFrame:
     """``id, visits, estimate`` using walk indexes ``r < walks``; ``estimate = t * visits / (N * walks)``."""
     v = visited.filter(F.col("r") < walks).groupBy("id").agg(F.sum("visits").alias("visits"))

@@ -97,17 +97,24 @@ def bipartite_simrank(
     return a.unionByName(b)
 
 
-def iteration_summary(scores: DataFrame) -> DataFrame:
-    """``iteration, side, pairs, max_score, total_score`` from :func:`bipartite_simrank` output."""
-    return scores.groupBy("iteration", "side").agg(
-        F.count(F.lit(1)).alias("pairs"),
+def iteration_summary(scores: DataFrame, iterations: int = 3, sides: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """``iteration, side, pairs, max_score, total_score`` from :func:`bipartite_simrank` output.
+
+    One row for each of ``iterations`` and ``sides``, with zeros where no pair scored.
+    """
+    spark = scores.sparkSession
+    grid = spark.range(1, iterations + 1).select(
+        F.col("id").cast("int").alias("iteration"), F.explode(F.array(*[F.lit(s) for s in sides])).alias("side")
+    )
+    return grid.join(scores, ["iteration", "side"], "left").groupBy("iteration", "side").agg(
+        F.count("score").alias("pairs"),
         F.coalesce(F.max("score"), F.lit(0.0)).alias("max_score"),
         F.coalesce(F.sum("score"), F.lit(0.0)).alias("total_score"),
     )
 
 
 def top_similar(scores: DataFrame, n: int = 5) -> DataFrame:
-    """``id, rank, other_id, score``: each vertex's ``n`` most similar others (score desc, id asc).
+    """``id, rank, other_id, score``: each vertex's ``n`` most similar others (score to 12 decimals desc, id asc).
 
     ``scores`` holds one side's ``x < y, score`` pairs.  The top-n window is
     limited per partition before its shuffle.
@@ -117,7 +124,7 @@ def top_similar(scores: DataFrame, n: int = 5) -> DataFrame:
     both = scores.select(F.col("x").alias("id"), F.col("y").alias("other_id"), "score").unionByName(
         scores.select(F.col("y").alias("id"), F.col("x").alias("other_id"), "score")
     )
-    w = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("other_id").asc())
+    w = Window.partitionBy("id").orderBy(F.round("score", 12).desc(), F.col("other_id").asc())
     return (
         both.withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= n)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.operators import density as ops
-from sparkmine.runtime import StepStore, run_folder
+from sparkmine.runtime import StepStore, matching_store, run_folder
 from sparkmine.sources.graphs import parse_contact_edges
 from sparkmine.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def run_densest_subgraph(edges: DataFrame, epsilon: float = 0.05, out_dir: str |
     """
     spark = edges.sparkSession
     root = run_folder(spark, "densest", out_dir)
-    runs, removed = ops.peel(edges.select("lo", "hi"), [epsilon], StepStore(spark, f"{root}/state"))
+    runs, removed = ops.peel(edges.select("lo", "hi"), [epsilon], matching_store(root, edges.select("lo", "hi"), epsilon=epsilon))
     ops.peeling_trace_table(spark, runs[0]).write.mode("overwrite").parquet(f"{root}/trace")
     ops.densest_set(removed, 0, runs[0]).write.mode("overwrite").parquet(f"{root}/densest")
     return spark.read.parquet(f"{root}/densest")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmine.operators import pagerank as ops
-from sparkmine.runtime import StepStore, run_folder
+from sparkmine.runtime import StepStore, matching_store, run_folder
 from sparkmine.sources.graphs import distinct_links, parse_link_edges
 from sparkmine.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def run_pagerank(edges: DataFrame, out_dir: str | None = None, teleport: float =
     """
     spark = edges.sparkSession
     root = run_folder(spark, "pagerank", out_dir)
-    ranks = ops.pagerank(edges, StepStore(spark, f"{root}/state"), teleport, iterations)
+    ranks = ops.pagerank(edges, matching_store(root, edges.select("src", "dst"), teleport=teleport, iterations=iterations), teleport, iterations)
     ranks.write.mode("overwrite").parquet(f"{root}/ranks")
     return spark.read.parquet(f"{root}/ranks")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import simrank as ops
-from sparkmine.runtime import StepStore, run_folder
+from sparkmine.runtime import matching_store, run_folder
 from sparkmine.sources.graphs import distinct_memberships
 from sparkmine.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def run_simrank(
     """
     spark = edges.sparkSession
     root = run_folder(spark, "simrank", out_dir)
-    scores = ops.bipartite_simrank(edges, StepStore(spark, f"{root}/state"), decay, iterations)
+    scores = ops.bipartite_simrank(edges, matching_store(root, edges.select("a", "b"), decay=decay, iterations=iterations), decay, iterations)
     names = F.when(F.col("side") == "a", F.lit(side_names[0])).otherwise(F.lit(side_names[1]))
     return scores.withColumn("side", names)
 
@@ -40,7 +40,7 @@ def member_group_simrank(spark: SparkSession, tables_dir: str, decay: float = 0.
 
 def simrank_iteration_summary(spark: SparkSession, tables_dir: str, decay: float = 0.8, iterations: int = 3) -> DataFrame:
     s = run_simrank(_memberships(spark, tables_dir), None, decay, iterations, ("member", "group"))
-    return ops.iteration_summary(s)
+    return ops.iteration_summary(s, iterations, ("member", "group"))
 
 
 def simrank_top_similar(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

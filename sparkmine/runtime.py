@@ -10,6 +10,7 @@ folder, which is the only place this library ever picks a folder itself.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -219,6 +220,19 @@ class StepStore:
         return self.spark.read.parquet(*paths)
 
 
+def matching_store(root: str, inputs: DataFrame, **params) -> StepStore:
+    """The step store under ``root`` of a run over exactly these rows and parameters.
+
+    Its folder is named by a checksum of both, so a stopped run that is started
+    again resumes, while other data or parameters in the same ``root`` start afresh.
+    """
+    spark = inputs.sparkSession
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in inputs.columns])
+    rows = inputs.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 32)))).first()
+    name = hashlib.sha256(repr((tuple(rows), sorted(params.items()))).encode()).hexdigest()[:16]
+    return StepStore(spark, f"{root}/state/{name}")
+
+
 def with_dense_index(df: DataFrame, order_cols: list[str], name: str = "idx") -> DataFrame:
     """Add ``name`` = 0, 1, 2, ... following ``order_cols`` (which must be unique).
 

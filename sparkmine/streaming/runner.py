@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` as they appear in ``tables_dir``.
 
-    The table is ``<name>.parquet`` plus any later ``<name>-<part>.parquet`` files.
+    The table is ``<name>.parquet``, a file or a folder of files, plus any later
+    ``<name>-<part>.parquet``.
     """
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def run_upserts(changes: DataFrame, out_dir: str, once: bool = True) -> None:

@@ -60,3 +60,14 @@ def test_start_set_restricts_the_graph(spark, scratch_dir):
     runs, removed = ops.peel(df, [0.0], StepStore(spark, scratch_dir), vertices=start)
     assert (runs[0].n0, runs[0].e0) == (5, 3)  # (2,3), (3,4), (4,5); vertex 99 is isolated
     assert removed.filter("id = 99").first()["removed_at"] == 1
+
+
+def test_peeling_takes_any_epsilon_and_no_edges(spark, scratch_dir):
+    from sparkmine.operators.density import peel
+    from sparkmine.runtime import StepStore
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4)], "lo long, hi long")
+    runs, _ = peel(edges, [0.14, 1 / 3], StepStore(spark, f"{scratch_dir}/some"))
+    assert all(r.size_edges(r.passes)[0] == 0 for r in runs)
+    runs, removed = peel(edges.limit(0), [0.14], StepStore(spark, f"{scratch_dir}/none"))
+    assert runs[0].passes == 0 and removed.count() == 0

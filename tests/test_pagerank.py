@@ -50,11 +50,7 @@ def test_estimate_error_has_all_rows(spark, sf0001):
     assert (err["mean_error"] >= 0).all()
 
 
-def test_step_by_step_walks_agree_with_bounds(spark, sf0001, monkeypatch):
-    from sparkmine.operators import pagerank as ops
-
-    # Force the per-step join plan used for graphs too large to broadcast.
-    monkeypatch.setattr(ops, "LOCAL_WALK_MAX_ENTRIES", 0)
+def test_walks_agree_with_bounds(spark, sf0001):
     ids, r = _numpy_ranks(sf0001)
     n, walks = len(ids), 2
     est = pagerank.pagerank_monte_carlo(spark, sf0001, walks=walks).toPandas().set_index("id").loc[ids]["estimate"].values
@@ -80,3 +76,19 @@ def test_extra_vertices_hold_teleport_mass(spark, scratch_dir):
     assert abs(sum(ranks.values()) - 1) < 1e-12
     # Page 3 has no links: it keeps the teleport share plus its spread of dangling mass.
     assert abs(ranks[1] - ranks[2]) < 1e-12 and ranks[3] < ranks[1]
+
+
+def test_many_tied_pages_go_by_smallest_id(spark):
+    from sparkmine.operators.pagerank import top_ranked
+
+    ranks = spark.createDataFrame([(i, 0.01 + (i % 7) * 1e-17) for i in range(400, 0, -1)] + [(999, 0.5)], "id long, rank double")
+    assert [r["id"] for r in top_ranked(ranks, 100).orderBy("position").collect()] == [999, *range(1, 100)]
+    assert top_ranked(ranks.limit(0), 5).count() == 0
+
+
+def test_another_graph_in_a_used_folder_gets_its_own_ranks(spark, scratch_dir):
+    first = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "src long, dst long")
+    second = spark.createDataFrame([(7, 8), (8, 9), (9, 8)], "src long, dst long")
+    ranks = [{r["id"]: r["rank"] for r in pagerank.run_pagerank(e, scratch_dir, iterations=5).collect()} for e in (first, second, first)]
+    fresh = {r["id"]: r["rank"] for r in pagerank.run_pagerank(second, None, iterations=5).collect()}
+    assert set(ranks[0]) == {1, 2, 3} and ranks[1] == fresh and ranks[2] == ranks[0]

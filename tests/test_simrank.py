@@ -50,3 +50,13 @@ def test_resume_gives_the_same_scores(spark, sf0001, scratch_dir):
     assert len(a) == len(b)
     assert (a[key].values == b[key].values).all()
     assert np.abs(a["score"].values - b["score"].values).max() < 1e-15
+
+
+def test_summary_has_a_row_for_every_iteration_and_side(spark):
+    from sparkmine.operators.simrank import iteration_summary, top_similar
+
+    scores = spark.createDataFrame([(1, "a", 5, 6, 0.8)], "iteration int, side string, x long, y long, score double")
+    rows = {(r["iteration"], r["side"]): (r["pairs"], r["total_score"]) for r in iteration_summary(scores).collect()}
+    assert len(rows) == 6 and rows[1, "a"] == (1, 0.8) and rows[3, "b"] == (0, 0.0)
+    near = spark.createDataFrame([(1, 2, 0.3), (1, 3, 0.1 + 0.2)], "x long, y long, score double")
+    assert [r["other_id"] for r in top_similar(near).where("id = 1").orderBy("rank").collect()] == [2, 3]

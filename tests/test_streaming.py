@@ -33,3 +33,11 @@ def test_matches_reference_sql_and_restarts_cleanly(spark, sf0001, scratch_dir,
     # A second run on the same folder finds nothing new and changes nothing.
     again = _normalise(fn(spark, sf0001, scratch_dir).toPandas())
     assert_frames_match(again, got, keys)
+
+
+def test_a_table_stored_as_a_folder_streams_like_a_file(spark, sf0001, scratch_dir):
+    from sparkmine.streaming import jobs
+
+    spark.read.parquet(f"{sf0001}/baskets.parquet").repartition(3).write.parquet(f"{scratch_dir}/baskets.parquet")
+    both = [sorted(map(str, jobs.streaming_item_counts(spark, d).collect())) for d in (sf0001, scratch_dir)]
+    assert both[0] == both[1] and both[0]
