@@ -115,7 +115,8 @@ def dot_upto(a: Column | str, b: Column | str, width: int) -> Column:
     """Dot product of two array columns of length at most ``width``; missing entries count 0."""
     a, b = _col(a), _col(b)
     if width > UNROLL_MAX_TERMS:
-        return dot(a, b)
+        both = F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0)))
+        return F.aggregate(both, F.lit(0.0), lambda acc, v: acc + v)
     total = F.lit(0.0)
     for j in range(width):
         total = total + F.coalesce(F.get(a, j) * F.get(b, j), F.lit(0.0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions import is_valid_vector
 from sparkmine.operators import kmeans as ops
-from sparkmine.runtime import StepStore, literal_table, run_folder
+from sparkmine.runtime import StepStore, literal_table, matching_store, run_folder
 from sparkmine.sources.tables import read_table
 from sparkmine.sources.vectors import parse_points, parse_seed_centroids
 
@@ -57,6 +57,12 @@ def _run(spark, tables_dir, centroid_set="random", decimals=None, out_dir=None,
     ), root
 
 
+def _state(raw_points: DataFrame, seeds: DataFrame, out_dir: str, iterations: int, decimals: int | None) -> StepStore:
+    """The finished iterations of this very run under ``out_dir``."""
+    start = sorted(ops.centroids_of(seeds).items())
+    return matching_store(out_dir, raw_points.select("point_id", "features"), start=start, iterations=iterations, decimals=decimals)
+
+
 def run_kmeans(
     raw_points: DataFrame,
     seeds: DataFrame,
@@ -77,7 +83,7 @@ def run_kmeans(
     parsed = parse_points(raw_points, width)
     parsed.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     result = ops.kmeans(
-        parsed.rows, ops.centroids_of(seeds), iterations, StepStore(spark, f"{out_dir}/state"), centroid_decimals, True
+        parsed.rows, ops.centroids_of(seeds), iterations, _state(raw_points, seeds, out_dir, iterations, centroid_decimals), centroid_decimals, True
     )
     ops.history_table(spark, result).write.mode("overwrite").parquet(f"{out_dir}/history")
     ops.centroid_table(spark, result).write.mode("overwrite").parquet(f"{out_dir}/centroids")
@@ -148,7 +154,7 @@ def run_write_kmeans_results(raw_points: DataFrame, seeds: DataFrame, out_dir: s
     """
     spark = raw_points.sparkSession
     run_kmeans(raw_points, seeds, f"{out_dir}/run")
-    state = StepStore(spark, f"{out_dir}/run/state")
+    state = _state(raw_points, seeds, f"{out_dir}/run", ITERATIONS, None)
     hist = state.history()
     centers = hist.select("iteration", "cluster", "next_center")
     # The centroid used in iteration i is the seed for i = 0, else the update of iteration i - 1.
@@ -157,7 +163,7 @@ def run_write_kmeans_results(raw_points: DataFrame, seeds: DataFrame, out_dir: s
     used_tab = used_tab.unionByName(
         centers.select((F.col("iteration") + 1).alias("iteration"), "cluster", F.col("next_center").alias("center"))
     )
-    assigned = spark.read.parquet(f"{out_dir}/run/state/assignments")
+    assigned = spark.read.parquet(f"{state.root}/assignments")
     points = parse_points(raw_points, len(next(iter(used.values())))).rows
     lines = (
         assigned.withColumn("iteration", F.col("step").cast("int"))

@@ -33,7 +33,7 @@ def test_sgd_lowers_the_objective_and_resumes(spark, sf0001, scratch_dir):
     objs = [o for _, _, o in hist]
     assert objs == sorted(objs, reverse=True)
     more, hist2 = ops.factorize(ratings, store, {0: (5, 0.2)}, epochs=4, objective=True)
-    assert [e for _, e, _ in hist2] == [4]
+    assert [e for _, e, _ in hist2] == [1, 2, 3, 4]
     tab = ops.factor_table(more).toPandas()
     assert all(len(x) == 5 and np.isfinite(x).all() for x in tab["factors"])
 
@@ -72,3 +72,20 @@ def test_initial_factors_are_used(spark, scratch_dir):
     got = {(r["side"], r["id"]): list(r["factors"]) for r in ops.factor_table(factors).collect()}
     assert got[("user", 1)] == [0.5, 0.5] and got[("item", 10)] == [1.0, 1.0]
     assert got[("user", 2)] != [0.5, 0.5]
+
+
+def test_few_titles_and_repeated_runs_keep_the_whole_history(spark, scratch_dir):
+    from sparkmine.plans.factorization import run_factorization
+
+    rated = spark.createDataFrame([(u, 1, 1 + u % 5) for u in range(9)], "user_id long, item_id long, rating int")
+    for _ in range(2):
+        run_factorization(rated, scratch_dir, epochs=3)
+        history = spark.read.parquet(f"{scratch_dir}/objective").orderBy("epoch").collect()
+        assert [r["epoch"] for r in history] == [1, 2, 3] and history[2]["objective"] < history[0]["objective"]
+
+
+def test_dot_product_is_the_same_beyond_the_unrolled_width(spark):
+    from sparkmine.functions import dot_upto
+
+    row = spark.createDataFrame([([1.0, 2.0, 3.0], [4.0, 5.0])], "a array<double>, b array<double>")
+    assert row.select(dot_upto("a", "b", 3), dot_upto("a", "b", 1000)).first() == (14.0, 14.0)
