@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmine.operators import density as ops
 from sparkmine.runtime import StepStore, matching_store, run_folder
 from sparkmine.sources.graphs import parse_contact_edges
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import read_table, stored
 
 SWEEP_EPSILONS = (0.0, 0.05, 0.1, 0.5, 1.0)
 
@@ -17,8 +17,8 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The contact multigraph ``lo, hi, seen_at``, one row per observation."""
-    return _edges(spark, tables_dir)
+    """The contact multigraph ``lo, hi, seen_at``, one row per observation; they and the quarantined rows are written."""
+    return stored(parse_contact_edges(read_table(spark, tables_dir, "contacts")), "contact_edges")
 
 
 def induced_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmine.operators import friends as ops
 from sparkmine.runtime import run_folder
 from sparkmine.sources.friends import parse_friend_lists
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import read_table, stored
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,8 +15,8 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_friend_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Directed friendship edges ``user_id, friend_id``."""
-    return _edges(spark, tables_dir)
+    """Directed friendship edges ``user_id, friend_id``; they and the quarantined rows are written."""
+    return stored(parse_friend_lists(read_table(spark, tables_dir, "friend_lists")), "friend_edges")
 
 
 def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

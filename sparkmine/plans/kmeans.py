@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions import is_valid_vector
 from sparkmine.operators import kmeans as ops
 from sparkmine.runtime import StepStore, literal_table, matching_store, run_folder
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import read_table, stored
 from sparkmine.sources.vectors import parse_points, parse_seed_centroids
 
 WIDTH = 8
@@ -24,8 +24,8 @@ def _seeds(spark: SparkSession, tables_dir: str, centroid_set: str) -> ops.Centr
 
 
 def point_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated points ``point_id, features``."""
-    return _points(spark, tables_dir)
+    """Validated points ``point_id, features``; they and the quarantined rows are written."""
+    return stored(parse_points(read_table(spark, tables_dir, "points"), WIDTH), "points")
 
 
 def seed_centroids(spark: SparkSession, tables_dir: str, centroid_set: str = "random") -> DataFrame:

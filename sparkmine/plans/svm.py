@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import svm as ops
 from sparkmine.runtime import literal_table, run_folder
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.tables import read_table, stored
 from sparkmine.sources.vectors import parse_labelled_examples
 
 WIDTH = 10
@@ -19,8 +19,8 @@ def _examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def example_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated examples ``example_id, features, label, split``."""
-    return _examples(spark, tables_dir)
+    """Validated examples ``example_id, features, label, split``; they and the quarantined rows are written."""
+    return stored(parse_labelled_examples(read_table(spark, tables_dir, "examples"), WIDTH), "examples")
 
 
 def _split(examples: DataFrame, name: str) -> DataFrame:

@@ -33,3 +33,14 @@ def test_bad_seed_set_fails(spark):
     with pytest.raises(ValueError):
         parse_seed_centroids(raw, "s", 2)
     assert parse_seed_centroids(raw, "other", 2).count() == 0
+
+
+def test_parsed_rows_and_rejects_are_written(spark, sf0001, scratch_dir):
+    from sparkmine.sources.baskets import parse_baskets
+    from sparkmine.sources.tables import read_table, stored
+
+    parsed = parse_baskets(read_table(spark, sf0001, "baskets"))
+    rows = stored(parsed, "baskets", scratch_dir)
+    rejects = spark.read.parquet(f"{scratch_dir}/baskets_quarantine")
+    assert rows.count() == parsed.rows.count() > 0 and rows.columns == parsed.rows.columns
+    assert rejects.count() == parsed.quarantine.count() and rejects.where("reason IS NULL").count() == 0
