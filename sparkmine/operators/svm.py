@@ -12,8 +12,8 @@ aggregations over the stored training rows; the model (``d + 1`` doubles) is
 the only state that moves.  Row-at-a-time and small-batch training
 (:func:`svm_local_descent`) cannot afford one Spark job per row, so each round
 every shard (a hash bucket of example ids) runs the sequential updates over its
-own rows in an Arrow-batched pandas task, and the driver averages the shard
-models weighted by shard size (parallel SGD, Zinkevich et al. 2010).
+own rows in an Arrow-batched task, and the shard models are averaged weighted
+by shard size (parallel SGD, Zinkevich et al. 2010).
 """
 
 from __future__ import annotations
@@ -62,11 +62,6 @@ def margin(model: SvmModel) -> Column:
     return F.col("label") * (total + w[len(model.w)])
 
 
-def svm_objective(data: DataFrame, model: SvmModel, c: float = 100.0) -> float:
-    hinge = data.agg(F.sum(F.greatest(F.lit(0.0), F.lit(1.0) - margin(model)))).first()[0] or 0.0
-    return 0.5 * float(np.dot(model.w, model.w)) + c * float(hinge)
-
-
 def svm_gradient(data: DataFrame, model: SvmModel, c: float = 100.0) -> tuple[list[float], float]:
     """``(grad_w, grad_b)`` of the objective at ``model``, in one scan.
 
@@ -117,6 +112,10 @@ def _pass_b(data: DataFrame, model: SvmModel) -> float:
     return float(data.selectExpr(f"sum(IF({_margin_sql(model)} < 1, label, 0D)) AS g").collect()[0]["g"] or 0.0)
 
 
+# Feature values in one partition of the rows that full-gradient descent scans (32 MB of doubles).
+PARTITION_VALUES = 4_000_000
+
+
 def _svm_batch_scans(
     data: DataFrame, n: int, c: float, eta: float, eps: float, max_steps: int
 ) -> SvmTraining:
@@ -126,8 +125,9 @@ def _svm_batch_scans(
     step, and one at the new model that yields both its objective and the next
     step's gradient.
     """
-    data = sized_partitions(data.select("features", "label"), n).persist(StorageLevel.MEMORY_AND_DISK)
-    width = len(data.first()["features"]) if n else 0
+    width = len(data.first()["features"])
+    per_partition = max(1, PARTITION_VALUES // max(1, width))
+    data = sized_partitions(data.select("features", "label"), n, per_partition).persist(StorageLevel.MEMORY_AND_DISK)
     model = SvmModel([0.0] * width, 0.0)
     hinge, g = _pass_w(data, model, width)
     f_prev = 0.5 * 0.0 + c * hinge
@@ -177,29 +177,45 @@ def first_batch_step(data: DataFrame, c: float = 100.0, eta: float = 3e-7):
     return t.model, t.objective, t.history[0][2]
 
 
-def _local_kernel(models: dict, eta: float, batch_size: int, seed: int, round_no: int, width: int):
-    """The per-shard trainer: sequential descent steps over the shard's rows."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key, shard = float(pdf["c"].iloc[0]), int(pdf["shard"].iloc[0])
-        w = np.array(models[key][0], dtype=float)
-        b = float(models[key][1])
-        x = np.stack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, width))
-        y = pdf["label"].to_numpy(dtype=float)
-        order = np.random.default_rng([seed, round_no, shard]).permutation(len(y))
-        for start in range(0, len(y), batch_size):
-            idx = order[start : start + batch_size]
-            xb, yb = x[idx], y[idx]
-            viol = yb * (xb @ w + b) < 1
-            w = w - eta * (w - key * (yb[viol, None] * xb[viol]).sum(axis=0))
-            viol = yb * (xb @ w + b) < 1
-            b = b - eta * (-key * yb[viol].sum())
-        return pd.DataFrame({"c": [key], "shard": [shard], "n": [len(y)], "w": [w.tolist()], "b": [b]})
+def _shard_pass(cs: np.ndarray, now: np.ndarray, mean: np.ndarray, eta: float, batch_size: int):
+    """One pass over a shard for all penalties ``cs`` at once, as a ``mapInPandas`` function.
+
+    ``now`` holds the model each penalty starts from and ``mean`` its running
+    average, one row of ``d`` weights and a bias each.  The shard streams
+    through in Arrow batches, so its size never has to fit in memory.
+    """
+
+    def run(frames):
+        w, b = now[:, :-1].copy(), now[:, -1].copy()
+        path, hinge, rows, steps = np.zeros_like(now), np.zeros(len(cs)), 0, 0
+        for pdf in frames:
+            if not len(pdf):
+                continue
+            x, y = np.stack(pdf["features"].to_numpy()), pdf["label"].to_numpy(dtype=float)[:, None]
+            hinge += np.maximum(0, 1 - y * (x @ mean[:, :-1].T + mean[:, -1])).sum(axis=0)
+            rows += len(y)
+            for start in range(0, len(y), batch_size):
+                xb, yb = x[start : start + batch_size], y[start : start + batch_size]
+                loss = np.maximum(0, 1 - yb * (xb @ w.T + b))
+                pull = ((loss > 0) * yb).T @ xb
+                reach = loss.sum(axis=0) / np.maximum((pull * pull).sum(axis=1), 1e-300)
+                w = (1 - eta) * w + np.minimum(eta * cs, reach)[:, None] * pull
+                loss = np.maximum(0, 1 - yb * (xb @ w.T + b))
+                pull = ((loss > 0) * yb).sum(axis=0)
+                b = b + np.minimum(eta * cs, loss.sum(axis=0) / np.maximum(pull * pull, 1e-300)) * pull
+                path[:, :-1] += w
+                path[:, -1] += b
+                steps += 1
+        if rows:
+            last = np.column_stack([w, b]) * rows
+            sums = np.column_stack([hinge, np.full(len(cs), rows), np.full(len(cs), steps), last, path * rows / steps])
+            model, part = np.indices(sums.shape)
+            yield pd.DataFrame({"model": model.ravel(), "part": part.ravel(), "total": sums.ravel()})
 
     return run
 
 
-SHARD_MAX_ROWS = 1_000_000
+SHARD_ROWS = 50_000
 
 
 def svm_local_descent(
@@ -208,71 +224,68 @@ def svm_local_descent(
     batch_size: int = 1,
     eta: float = 1e-4,
     eps: float = 0.001,
-    shards: int | None = None,
-    max_rounds: int = 30,
+    shard_rows: int = SHARD_ROWS,
     seed: int = 42,
 ) -> dict[float, SvmTraining]:
-    """Train one model per penalty in ``cs`` by sharded descent with model averaging.
-
-    Every round each shard runs one pass of ``batch_size``-row steps over its
-    rows from the current model; the new model is the size-weighted mean of
-    the shard models; the objective over all rows gives ``delta`` and the
-    smoothed ``D = D/2 + delta/2`` (``D`` starts at 0).  A model stops when
-    ``D < eps`` or after ``max_rounds``.  All penalties train in the same
-    rounds: rows are replicated per penalty and the penalty is part of the
-    grouping key, and finished penalties drop out.
+    """Train one model per penalty in ``cs`` by sharded descent with averaging.
+
+    Rows (``example_id, features, label``) are hashed into shards of about
+    ``shard_rows`` and keep one seeded order.  Every round each shard makes one
+    pass of ``batch_size``-row steps from the current model, for all penalties
+    together, and the next model is the size-weighted mean over the shards.  A
+    step is ``eta``, or shorter where that already brings the linearised hinge
+    loss of its rows to zero, so long feature vectors cannot throw the model
+    about.
+
+    The trained model is the running average of all models visited, later
+    rounds weighing more; its objective settles although single steps never
+    do.  ``delta`` is the percent change of that objective per update, and a
+    penalty is finished when the smoothed ``D = D/2 + delta/2`` (from 0) falls
+    below ``eps``.  An average moves less with every round, so this always
+    happens and no limit on rounds is needed.  Without rows the model is empty.
     """
-    spark = data.sparkSession
     n = data.count()
-    # Enough shards to use every task slot, and more when the data is large,
-    # so that no shard holds more than SHARD_MAX_ROWS rows in one pandas task.
-    shards = shards or max(1, min(spark.sparkContext.defaultParallelism, n), -(-n // SHARD_MAX_ROWS))
-    base = data.select(
-        "features", "label", F.pmod(F.xxhash64(F.lit(seed), "example_id"), F.lit(shards)).alias("shard")
+    if n == 0:
+        return {float(c): SvmTraining(SvmModel([], 0.0)) for c in cs}
+    shards = -(-n // shard_rows)
+    order = F.xxhash64(F.lit(seed), "example_id")
+    base = (
+        data.select("features", "label", order.alias("_order"), "example_id")
+        .repartition(shards, "_order")
+        .sortWithinPartitions("_order", "example_id")
+        .select("features", "label")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    base = sized_partitions(base, n).persist(StorageLevel.MEMORY_AND_DISK)
-    width = len(base.first()["features"]) if n else 0
-    results = {float(c): SvmTraining(SvmModel([0.0] * width, 0.0)) for c in cs}
-    smooth = {float(c): 0.0 for c in cs}
-    f_prev = {float(c): float(c) * n for c in cs}  # f at the zero model: every margin is 0
-    active = [float(c) for c in cs]
-    for rnd in range(1, max_rounds + 1):
-        if not active:
-            break
-        models = {c: (results[c].model.w, results[c].model.b) for c in active}
-        rows = base.withColumn("c", F.explode(F.array(*[F.lit(c) for c in active])))
-        kernel = _local_kernel(models, eta, batch_size, seed, rnd, width)
-        local = rows.groupBy("c", "shard").applyInPandas(
-            kernel, "c double, shard long, n long, w array<double>, b double"
-        ).collect()
-        for c in active:
-            parts = [r for r in local if r["c"] == c]
-            total = sum(r["n"] for r in parts)
-            w = sum(np.array(r["w"]) * r["n"] for r in parts) / total
-            b = sum(r["b"] * r["n"] for r in parts) / total
-            results[c].model = SvmModel([float(v) for v in w], float(b))
-        # Objective of every active model in one scan.
-        hinge = base.select(
-            *[
-                F.greatest(F.lit(0.0), F.lit(1.0) - margin(results[c].model)).alias(f"h{i}")
-                for i, c in enumerate(active)
-            ]
-        ).agg(*[F.sum(f"h{i}").alias(f"h{i}") for i in range(len(active))]).first()
-        still = []
-        for i, c in enumerate(active):
-            w = np.array(results[c].model.w)
-            f = 0.5 * float(w @ w) + c * float(hinge[f"h{i}"] or 0.0)
-            delta = 100.0 * abs(f_prev[c] - f) / f_prev[c] if f_prev[c] else 0.0
-            smooth[c] = 0.5 * smooth[c] + 0.5 * delta
-            f_prev[c] = f
+    width = len(base.first()["features"])
+    results = {float(c): SvmTraining(SvmModel([0.0] * width, 0.0), objective=float(c) * n) for c in cs}
+    active = np.array(list(results))
+    now, mean = np.zeros((len(active), width + 1)), np.zeros((len(active), width + 1))
+    smooth, steps, done = np.zeros(len(active)), 1.0, 0
+    while len(active):
+        # One job scores the averages of the rounds so far and makes the next round.
+        found = (
+            base.mapInPandas(_shard_pass(active, now, mean, eta, batch_size), "model int, part int, total double")
+            .groupBy("model", "part").agg(F.sum("total")).collect()
+        )
+        sums = np.zeros((len(active), 3 + 2 * (width + 1)))
+        for model, part, total in found:
+            sums[model, part] = total
+        going = np.ones(len(active), dtype=bool)
+        for i, c in enumerate(active.tolist() if done else []):
             t = results[c]
-            t.history.append((rnd, f, delta))
-            t.steps, t.objective = rnd, f
-            if smooth[c] < eps:
-                t.converged = True
-            else:
-                still.append(c)
-        active = still
+            f = 0.5 * float(mean[i, :-1] @ mean[i, :-1]) + c * float(sums[i, 0])
+            delta = 100.0 * abs(t.objective - f) / t.objective / steps if t.objective else 0.0
+            smooth[i] = smooth[i] / 2 + delta / 2
+            t.history.append((done, f, delta))
+            t.model, t.steps, t.objective = SvmModel(mean[i, :-1].tolist(), float(mean[i, -1])), done, f
+            t.converged = bool(smooth[i] < eps)
+            going[i] = not t.converged
+        done += 1
+        now = sums[:, 3 : 4 + width] / n
+        mean = mean + (sums[:, 4 + width :] / n - mean) * (2 / (done + 1))
+        # Shards advance side by side, so a round is as many updates as one shard makes.
+        steps = float(sums[0, 2]) / shards
+        active, now, mean, smooth = active[going], now[going], mean[going], smooth[going]
     base.unpersist()
     return results
 

@@ -91,7 +91,6 @@ def run_svm_minibatch(
     c: float = 100.0,
     eta: float = 1e-5,
     eps: float = 0.01,
-    max_rounds: int = 30,
 ) -> DataFrame:
     """The whole mini-batch SVM job.
 
@@ -105,7 +104,7 @@ def run_svm_minibatch(
     parsed.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     parsed.rows.write.mode("overwrite").parquet(f"{out_dir}/examples")
     ex = spark.read.parquet(f"{out_dir}/examples")
-    t = ops.svm_local_descent(_split(ex, "train"), [c], batch_size, eta, eps, max_rounds=max_rounds)[float(c)]
+    t = ops.svm_local_descent(_split(ex, "train"), [c], batch_size, eta, eps)[float(c)]
     ops.model_table(spark, t).write.mode("overwrite").parquet(f"{out_dir}/model")
     ops.history_table(spark, t).write.mode("overwrite").parquet(f"{out_dir}/history")
     return ops.svm_error(_split(ex, "test"), t.model).select(

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from sparkmine.operators import svm as ops
 from sparkmine.plans import svm
@@ -30,13 +31,32 @@ def test_batch_steps_match_numpy(spark, sf001):
     assert abs(got.objective - f(w, b)) <= 1e-9 * f(w, b)
 
 
-def test_local_descent_generalises(spark, sf001):
+@pytest.mark.parametrize("batch_size, eta, eps", [(1, 1e-4, 0.001), (20, 1e-5, 0.01)])
+def test_local_descent_settles_and_beats_the_majority_label(spark, sf001, batch_size, eta, eps):
     ex = svm.example_table(spark, sf001)
-    fits = ops.svm_local_descent(ex.filter("split = 'train'"), [1.0, 100.0], batch_size=20, eta=1e-5, eps=0.01, max_rounds=5)
-    for fit in fits.values():
-        err = ops.svm_error(ex.filter("split = 'test'"), fit.model).first()
-        assert 0 <= err["error_rate"] < 0.5
-        assert fit.objective >= 0
+    train, test = ex.filter("split = 'train'"), ex.filter("split = 'test'")
+    x, y = _numpy_train(train.toPandas())
+    majority = test.filter("label = -1").count() / test.count()
+    for c, fit in ops.svm_local_descent(train, [1.0, 100.0, 500.0], batch_size, eta, eps).items():
+        w, b = np.array(fit.model.w), fit.model.b
+        f = 0.5 * w @ w + c * np.maximum(0, 1 - y * (x @ w + b)).sum()
+        assert fit.converged and len(fit.history) == fit.steps
+        assert abs(fit.objective - f) <= 1e-9 * f
+        assert f < 0.4 * c * len(y)  # the zero model scores c for every row
+        assert ops.svm_error(test, fit.model).first()["error_rate"] < majority / 2
+
+
+def test_local_descent_over_many_shards_and_input_layouts(spark, sf001):
+    train = svm.example_table(spark, sf001).filter("split = 'train'")
+    one = ops.svm_local_descent(train, [100.0], shard_rows=200)[100.0]
+    same = ops.svm_local_descent(train.repartition(7), [10.0, 100.0], shard_rows=200)[100.0]
+    assert one.converged and np.allclose(one.model.w, same.model.w, rtol=1e-6, atol=1e-9)
+    assert one.steps == same.steps
+
+
+def test_training_on_no_rows_gives_an_empty_model(spark):
+    none = spark.createDataFrame([], "example_id long, features array<double>, label double")
+    assert ops.svm_local_descent(none, [1.0])[1.0].model.w == []
 
 
 def test_zero_margin_counts_as_correct(spark):
