@@ -44,17 +44,56 @@ def recommend_friends(edges: DataFrame, n: int = 10, counts: DataFrame | None =
     edges = reused(edges)
     if counts is None:
         counts = mutual_friend_counts(edges)
-    w = Window.partitionBy("user_id").orderBy(F.col("mutual").desc(), F.col("candidate_id").asc())
-    best = (
-        counts.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") <= n)
+    # Users without a candidate come in as rows without one, so the candidates are computed only once.
+    return (
+        top_candidates(counts, n)
+        .unionByName(edges.select("user_id").distinct(), allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(F.array_sort(F.collect_list(F.struct("_rank", "candidate_id"))).alias("_top"))
+        .agg(F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", "candidate_id")))).alias("_top"))
         .select("user_id", F.transform("_top", lambda s: s["candidate_id"]).alias("suggestions"))
     )
-    users = edges.select("user_id").union(counts.select("user_id")).distinct()
-    return users.join(best, "user_id", "left").select(
-        "user_id", F.coalesce("suggestions", F.array().cast("array<long>")).alias("suggestions")
+
+
+def top_candidates(counts: DataFrame, n: int = 10) -> DataFrame:
+    """``user_id, rank, candidate_id``: each user's first ``n`` candidates by mutual count, then id."""
+    w = Window.partitionBy("user_id").orderBy(F.col("mutual").desc(), F.col("candidate_id").asc())
+    return (
+        counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select("user_id", "rank", "candidate_id")
+    )
+
+
+def suggestion_accuracy(edges: DataFrame, n: int = 10) -> DataFrame:
+    """How many hidden friendships the suggestions recover, for the first ``k = 1..n`` suggestions.
+
+    Friendships whose ids add up to a multiple of 5 are hidden, suggestions
+    come from the rest.  Returns ``k, n_hidden, n_suggested, hits,
+    precision_at_k, recall_at_k``, a ratio being 0 when its divisor is.
+    """
+    edges = reused(edges)
+    hide = F.pmod(F.col("user_id") + F.col("friend_id"), F.lit(5)) == 0
+    hidden = edges.filter(hide).select("user_id", F.col("friend_id").alias("candidate_id"), F.lit(1).alias("hit"))
+    by_rank = (
+        top_candidates(mutual_friend_counts(edges.filter(~hide)), n)
+        .join(hidden, ["user_id", "candidate_id"], "left")
+        .groupBy("rank")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("hit").alias("hits"))
+    )
+    # A suggestion at position ``rank`` counts for every k from there on; the zeros keep empty k.
+    none = edges.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("k"), F.lit(0).alias("n"), F.lit(0).alias("hits"))
+    totals = (
+        by_rank.select(F.explode(F.sequence(F.col("rank"), F.lit(n))).alias("k"), "n", "hits")
+        .unionByName(none)
+        .groupBy("k")
+        .agg(F.sum("n").alias("n_suggested"), F.sum("hits").alias("hits"))
+    )
+    n_hidden = F.lit(hidden.count()).cast("long")
+
+    def ratio(total):
+        return F.coalesce(F.try_divide(F.col("hits").cast("double"), total), F.lit(0.0))
+
+    return totals.select(
+        "k", n_hidden.alias("n_hidden"), "n_suggested", "hits",
+        ratio(F.col("n_suggested")).alias("precision_at_k"), ratio(n_hidden).alias("recall_at_k"),
     )
 
 

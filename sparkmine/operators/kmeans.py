@@ -108,6 +108,40 @@ def update_centroids(points: DataFrame, centroids: Centroids) -> DataFrame:
     return literal_table(points.sparkSession, rows, "cluster int, center array<double>, size long")
 
 
+def silhouettes(assigned: DataFrame) -> DataFrame:
+    """``cluster, size, silhouette``: mean silhouette of each cluster of ``features, cluster``, over all points.
+
+    Distances are squared Euclidean, so the mean distance from a point to a
+    whole cluster is its distance to the cluster's mean plus the cluster's mean
+    distance to it.  Three scans give the exact value, no pair of points meets.
+    A point alone in its cluster, or without another cluster, counts 0.
+    """
+    first = assigned.first()
+    if first is None:
+        return assigned.select("cluster", F.lit(0).cast("long").alias("size"), F.lit(0.0).alias("silhouette"))
+    sums = assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(F.col("features")[j]).alias(f"m{j}") for j in range(len(first["features"]))]
+    ).collect()
+    means = {r["cluster"]: (r["n"], F.array(*[F.lit(x) for x in r[2:]])) for r in sums}
+    center = F.element_at(F.create_map(*[x for c, (_, m) in means.items() for x in (F.lit(c), m)]), F.col("cluster"))
+    spread = dict(assigned.groupBy("cluster").agg(F.avg(sq_dist("features", center))).collect())
+    clusters = F.array(*[
+        F.struct(F.lit(c).alias("cluster"), F.lit(n).cast("double").alias("n"), m.alias("center"), F.lit(spread[c]).alias("spread"))
+        for c, (n, m) in means.items()
+    ])
+    far = F.transform(clusters, lambda c: F.struct(
+        c["cluster"].alias("cluster"), c["n"].alias("n"), (sq_dist("features", c["center"]) + c["spread"]).alias("d")
+    ))
+    own = F.filter("far", lambda c: c["cluster"] == F.col("cluster"))[0]
+    placed = assigned.select("cluster", far.alias("far")).select(
+        "cluster",
+        F.try_divide(own["d"] * own["n"], own["n"] - 1).alias("a"),
+        F.array_min(F.transform(F.filter("far", lambda c: c["cluster"] != F.col("cluster")), lambda c: c["d"])).alias("b"),
+    )
+    s = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), F.greatest("a", "b"))), F.lit(0.0))
+    return placed.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.avg(s).alias("silhouette"))
+
+
 def round_half_even(x: float, decimals: int) -> float:
     """Round the shortest decimal form of ``x`` half to even (2.675 -> 2.68)."""
     q = Decimal(1).scaleb(-decimals)

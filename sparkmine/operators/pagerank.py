@@ -48,10 +48,15 @@ def pagerank(
     teleport: float = 0.2,
     iterations: int = 40,
     vertices: DataFrame | None = None,
+    chosen: DataFrame | None = None,
 ) -> DataFrame:
     """``id, rank`` after ``iterations`` synchronous power steps from ``1/N``.
 
-    The transition table ``src, dst, prob, dst_dangling`` is hash-partitioned
+    With ``chosen`` (distinct ``id``) the ranks are personalised: the start,
+    the teleports and the rank of pages without out-links go to those pages
+    only, in equal shares.
+
+    The transition table ``src, dst, prob, dst_dangling, dst_share`` is hash-partitioned
     by ``src`` and checkpointed once.  A step joins it with the current ranks
     (broadcast when the vertex count is within the broadcast bound, else a
     shuffle of the vertex-sized rank table only) and sums contributions by
@@ -75,14 +80,17 @@ def pagerank(
             .join(has_in, "id", "left")
             .select("id", (F.col("outdeg") == 0).alias("dangling"), F.coalesce("has_in", F.lit(False)).alias("has_in"))
         )
+        marks = verts.withColumn("target", F.lit(1)) if chosen is None else verts.join(
+            chosen.select("id", F.lit(1).alias("target")), "id", "left"
+        )
         obs = Observation("init")
-        verts = store.save("vertices", 0, verts.observe(obs, F.count(F.lit(1)).alias("n")))
-        n = int(obs.get["n"])
+        verts = store.save("vertices", 0, marks.observe(obs, F.count("target").alias("n")))
+        targets = max(int(obs.get["n"]), 1)
         obs = Observation("rank-0")
         ranks = store.save(
             "ranks",
             0,
-            verts.select("id", "dangling", F.lit(1.0 / max(n, 1)).alias("rank")).observe(
+            verts.select("id", "dangling", (F.coalesce("target", F.lit(0)) / F.lit(float(targets))).alias("rank")).observe(
                 obs, F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d")
             ),
         )
@@ -92,31 +100,32 @@ def pagerank(
         # A finished iteration is a complete rank table; resume from the newest one.
         done = saved[-1]
         ranks = store.load("ranks", done)
-        stats = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d")).first()
-        n, dangling = int(stats["n"]), float(stats["d"] or 0.0)
+        dangling = float(ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0)
     verts = store.load("vertices", 0)
+    n, targets = verts.agg(F.count(F.lit(1)), F.greatest(F.count("target"), F.lit(1))).first()
+    verts = verts.select("id", "dangling", "has_in", (F.coalesce("target", F.lit(0)) / F.lit(float(targets))).alias("share"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     # Checkpointed (the recovery source after a lost executor) and cached, since
     # every iteration scans it; both keep its partitioning by src.
     trans = checkpointed(
         e.join(outdeg, "src")
-        .join(verts.select(F.col("id").alias("dst"), F.col("dangling").alias("dst_dangling")), "dst")
-        .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("prob"), "dst_dangling")
+        .join(verts.select(F.col("id").alias("dst"), F.col("dangling").alias("dst_dangling"), F.col("share").alias("dst_share")), "dst")
+        .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("prob"), "dst_dangling", "dst_share")
         .repartition(parts, "src")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    no_in = verts.filter(~F.col("has_in")).select("id", "dangling")
+    no_in = verts.filter(~F.col("has_in")).select("id", "dangling", "share")
     small = n <= BROADCAST_MAX_ROWS
     for step in range(done + 1, iterations + 1):
         cur = ranks.select(F.col("id").alias("src"), "rank")
         cur = F.broadcast(cur) if small else cur.repartition(parts, "src")
-        base = teleport / n + (1.0 - teleport) * dangling / n
+        base = F.lit(teleport + (1.0 - teleport) * dangling) * F.col("share")
         flowed = (
             trans.join(cur, "src")
-            .groupBy(F.col("dst").alias("id"), F.col("dst_dangling").alias("dangling"))
+            .groupBy(F.col("dst").alias("id"), F.col("dst_dangling").alias("dangling"), F.col("dst_share").alias("share"))
             .agg(F.sum(F.col("rank") * F.col("prob")).alias("inflow"))
-            .select("id", "dangling", (F.lit(base) + F.lit(1.0 - teleport) * F.col("inflow")).alias("rank"))
+            .select("id", "dangling", (base + F.lit(1.0 - teleport) * F.col("inflow")).alias("rank"))
         )
-        new = flowed.unionByName(no_in.withColumn("rank", F.lit(base)))
+        new = flowed.unionByName(no_in.select("id", "dangling", base.alias("rank")))
         obs = Observation(f"rank-{step}")
         ranks = store.save(
             "ranks", step, new.observe(obs, F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"))
@@ -127,6 +136,16 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
+def most_linked(edges: DataFrame, n: int = 10) -> DataFrame:
+    """``id`` of the ``n`` pages that most distinct other pages link to, smaller ids first on ties."""
+    heads = edges.select("src", "dst").distinct().groupBy(F.col("dst").alias("id")).agg(
+        F.count(F.when(F.col("src") != F.col("dst"), 1)).alias("links")
+    )
+    tails = edges.select(F.col("src").alias("id"), F.lit(0).alias("links"))
+    counted = heads.unionByName(tails).groupBy("id").agg(F.max("links").alias("links"))
+    return counted.orderBy(F.col("links").desc(), F.col("id").asc()).limit(n).select("id")
+
+
 def top_ranked(ranks: DataFrame, n: int = 100, rel_tol: float = 1e-12) -> DataFrame:
     """``position, id, rank`` of the ``n`` highest ranks; ranks equal within ``rel_tol`` go by smaller id."""
     first = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(n).agg(F.min("rank")).first()[0]

@@ -16,7 +16,7 @@ per-iteration output).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.runtime import StepStore, reused
@@ -119,8 +119,6 @@ def top_similar(scores: DataFrame, n: int = 5) -> DataFrame:
     ``scores`` holds one side's ``x < y, score`` pairs.  The top-n window is
     limited per partition before its shuffle.
     """
-    from pyspark.sql import Window
-
     both = scores.select(F.col("x").alias("id"), F.col("y").alias("other_id"), "score").unionByName(
         scores.select(F.col("y").alias("id"), F.col("x").alias("other_id"), "score")
     )
@@ -130,3 +128,27 @@ def top_similar(scores: DataFrame, n: int = 5) -> DataFrame:
         .filter(F.col("rank") <= n)
         .select("id", "rank", "other_id", "score")
     )
+
+
+def suggest_neighbours(edges: DataFrame, scores: DataFrame, n: int = 10) -> DataFrame:
+    """``a, rank, b, score``: vertices of side B that are most like the neighbours of each ``a``.
+
+    ``scores`` holds side B's ``x < y, score`` pairs.  The score of ``b`` is its
+    mean similarity to all neighbours of ``a``; neighbours themselves are left
+    out.  Order: score to 9 decimals descending, then ``b``.
+    """
+    edges = reused(edges.select("a", "b").distinct())
+    alike = scores.select(F.col("x").alias("h"), F.col("y").alias("b"), "score").unionByName(
+        scores.select(F.col("y").alias("h"), F.col("x").alias("b"), "score")
+    )
+    degree = edges.groupBy("a").agg(F.count(F.lit(1)).alias("d"))
+    found = (
+        edges.withColumnRenamed("b", "h").join(alike, "h")
+        .groupBy("a", "b").agg(F.sum("score").alias("total"))
+        .join(edges, ["a", "b"], "left_anti")
+        .join(degree, "a")
+        .select("a", "b", (F.col("total") / F.col("d")).alias("score"))
+        .filter(F.col("score") > 0)
+    )
+    w = Window.partitionBy("a").orderBy(F.round("score", 9).desc(), F.col("b").asc())
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n).select("a", "rank", "b", "score")

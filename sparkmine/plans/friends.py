@@ -24,12 +24,13 @@ def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friend_suggestions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return ops.recommend_friends(_edges(spark, tables_dir), n)
+    """``user_id, suggestions``; edges, rejects and one text line per user are written to a run folder."""
+    return run_friend_suggestions(read_table(spark, tables_dir, "friend_lists"), run_folder(spark, "friends"), n)
 
 
-def friend_suggestion_lines(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """``user_id, line`` without writing anything."""
-    return ops.suggestion_lines(ops.recommend_friends(_edges(spark, tables_dir), n))
+def friend_suggestion_accuracy(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Precision and recall of the first 1 to ``n`` suggestions on hidden friendships."""
+    return ops.suggestion_accuracy(_edges(spark, tables_dir), n)
 
 
 def write_friend_suggestions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

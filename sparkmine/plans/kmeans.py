@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,8 +98,25 @@ def kmeans_clustering(spark: SparkSession, tables_dir: str, centroid_set: str =
 
 
 def kmeans_final_centroids(spark: SparkSession, tables_dir: str, centroid_set: str = "random") -> DataFrame:
-    result, _ = _run(spark, tables_dir, centroid_set)
-    return ops.centroid_table(spark, result)
+    """``cluster, center, size`` after 20 iterations, as written to the run folder."""
+    out = run_folder(spark, "kmeans-centroids")
+    run_kmeans(read_table(spark, tables_dir, "points"), seed_centroids(spark, tables_dir, centroid_set), out)
+    return spark.read.parquet(f"{out}/centroids")
+
+
+def kmeans_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``centroid_set, cluster, size, silhouette`` of the last clusters from every seed set."""
+    sets = [r[0] for r in read_table(spark, tables_dir, "start_centroids").select("centroid_set").distinct().collect()]
+    points = _points(spark, tables_dir).persist()
+    # The last assignment uses the centroids that the iterations before it leave.
+    runs = ops.kmeans_many(points, {name: _seeds(spark, tables_dir, name) for name in sets}, ITERATIONS - 1)
+    found = [
+        ops.silhouettes(ops.with_nearest(points, runs[name].centroids)).select(F.lit(name).alias("centroid_set"), "*")
+        for name in sorted(sets) if runs[name].centroids
+    ]
+    if not found:
+        return literal_table(spark, [], "centroid_set string, cluster int, size long, silhouette double")
+    return reduce(DataFrame.unionByName, found)
 
 
 def kmeans_cluster_history(spark: SparkSession, tables_dir: str, centroid_set: str = "random") -> DataFrame:

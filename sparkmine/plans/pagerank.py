@@ -18,8 +18,10 @@ def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct links ``src, dst, first_found_at, n_seen``."""
-    return parse_link_edges(read_table(spark, tables_dir, "links"))
+    """Distinct links ``src, dst, first_found_at, n_seen``, written and read back."""
+    path = f"{run_folder(spark, 'parsed-links')}/links"
+    parse_link_edges(read_table(spark, tables_dir, "links")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def transition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +45,30 @@ def pagerank_power(spark: SparkSession, tables_dir: str, teleport: float = 0.2,
     return run_pagerank(_links(spark, tables_dir), None, teleport, iterations)
 
 
+def run_personalized_pagerank(
+    links: DataFrame, chosen: DataFrame | None = None, out_dir: str | None = None, teleport: float = 0.2, iterations: int = 40
+) -> DataFrame:
+    """``id, rank`` as seen from the pages ``chosen`` (``id``): teleports lead only to them.
+
+    Without ``chosen`` they are the ten pages that most other pages link to.
+    Chosen ids that the link table does not hold are left out; when none is
+    left, every rank is 0.  Writes ``<out_dir>/ranks``; a stopped run resumes.
+    """
+    spark = links.sparkSession
+    root = run_folder(spark, "pagerank-personal", out_dir)
+    edges = distinct_links(links)
+    chosen = ops.most_linked(edges, 10) if chosen is None else chosen.select("id").distinct()
+    for_pages = matching_store(root, chosen).root
+    store = matching_store(for_pages, edges.select("src", "dst"), teleport=teleport, iterations=iterations)
+    ops.pagerank(edges, store, teleport, iterations, chosen=chosen).write.mode("overwrite").parquet(f"{root}/ranks")
+    return spark.read.parquet(f"{root}/ranks")
+
+
+def pagerank_personalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of all pages as seen from the ten most linked ones."""
+    return run_personalized_pagerank(read_table(spark, tables_dir, "links"))
+
+
 def top_ranked_pages(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     return ops.top_ranked(pagerank_power(spark, tables_dir), n)
 

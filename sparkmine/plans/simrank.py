@@ -47,3 +47,21 @@ def simrank_top_similar(spark: SparkSession, tables_dir: str, n: int = 5) -> Dat
     s = run_simrank(_memberships(spark, tables_dir), None, 0.8, 3, ("member", "group"))
     final = s.filter((F.col("iteration") == 3) & (F.col("side") == "member"))
     return ops.top_similar(final, n).withColumnRenamed("id", "member_id")
+
+
+def run_group_suggestions(memberships: DataFrame, out_dir: str, n: int = 10) -> DataFrame:
+    """``member_id, rank, group_id, score``: up to ``n`` groups per member that are most like the member's own.
+
+    Writes ``<out_dir>/suggestions``, replacing an earlier run's; the
+    similarities under ``<out_dir>`` let a stopped run resume.
+    """
+    edges = distinct_memberships(memberships)
+    alike = run_simrank(edges, out_dir).filter("iteration = 3 AND side = 'b'")
+    found = ops.suggest_neighbours(edges, alike, n).withColumnsRenamed({"a": "member_id", "b": "group_id"})
+    found.write.mode("overwrite").parquet(f"{out_dir}/suggestions")
+    return memberships.sparkSession.read.parquet(f"{out_dir}/suggestions")
+
+
+def group_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten groups to suggest to each member."""
+    return run_group_suggestions(read_table(spark, tables_dir, "memberships"), run_folder(spark, "group-suggestions"))

@@ -1,5 +1,5 @@
 """The streaming jobs: running item and pair counts, contact partners, link in-degree,
-current ratings and daily rating counts.
+current ratings, title scores and daily rating counts.
 
 Every job takes ``(spark, tables_dir)`` plus an optional ``out_dir`` (a fresh
 folder under the checkpoint root when omitted), runs its stream over what is
@@ -16,7 +16,7 @@ from sparkmine.functions import tokens, utc_day
 from sparkmine.operators.itemsets import _PAIRS_OF
 from sparkmine.runtime import run_folder
 from sparkmine.sources.ratings import rating_validity
-from sparkmine.streaming.runner import current_table, run_appends, run_upserts, table_stream
+from sparkmine.streaming.runner import run_appends, run_upserts, table_stream
 
 
 def _basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,8 +34,7 @@ def streaming_item_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("baskets"), F.min("placed_at").alias("first_placed_at"))
     )
-    run_upserts(changes, out)
-    return current_table(spark, out, ["item"])
+    return run_upserts(changes, out, ["item"])
 
 
 def streaming_pair_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,8 +47,7 @@ def streaming_pair_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
         .groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"))
         .agg(F.count(F.lit(1)).alias("baskets"))
     )
-    run_upserts(changes, out)
-    return current_table(spark, out, ["item_a", "item_b"])
+    return run_upserts(changes, out, ["item_a", "item_b"])
 
 
 def streaming_contact_degrees(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,12 +66,13 @@ def streaming_contact_degrees(spark: SparkSession, tables_dir: str, out_dir: str
     changes = both.groupBy(F.col("e.a").alias("account_id"), F.col("e.b").alias("partner_id")).agg(
         F.min("seen_at").alias("first_seen_at"), F.max("seen_at").alias("last_seen_at")
     )
-    run_upserts(changes, out)
-    pairs = current_table(spark, out, ["account_id", "partner_id"])
-    return pairs.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("partners"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
+    return run_upserts(
+        changes, out, ["account_id", "partner_id"], "account_id",
+        lambda pairs: pairs.groupBy("account_id").agg(
+            F.count(F.lit(1)).alias("partners"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+        ),
     )
 
 
@@ -84,10 +83,11 @@ def streaming_link_indegree(spark: SparkSession, tables_dir: str, out_dir: str |
     changes = s.groupBy(F.col("dst").alias("page_id"), F.col("src").alias("src_id")).agg(
         F.min("found_at").alias("first_linked_at")
     )
-    run_upserts(changes, out)
-    pairs = current_table(spark, out, ["page_id", "src_id"])
-    return pairs.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("in_links"), F.min("first_linked_at").alias("first_linked_at")
+    return run_upserts(
+        changes, out, ["page_id", "src_id"], "page_id",
+        lambda pairs: pairs.groupBy("page_id").agg(
+            F.count(F.lit(1)).alias("in_links"), F.min("first_linked_at").alias("first_linked_at")
+        ),
     )
 
 
@@ -109,8 +109,7 @@ def ratings_upsert_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
     changes = _valid_ratings(spark, tables_dir, out).groupBy("user_id", "item_id").agg(
         F.max(F.struct("rated_at", "rating")).alias("m"), F.count(F.lit(1)).alias("n_events")
     )
-    run_upserts(changes, f"{out}/current")
-    cur = current_table(spark, f"{out}/current", ["user_id", "item_id"])
+    cur = run_upserts(changes, f"{out}/current", ["user_id", "item_id"])
     return cur.select("user_id", "item_id", F.col("m.rating").alias("rating"), F.col("m.rated_at").alias("rated_at"), "n_events")
 
 
@@ -123,5 +122,20 @@ def daily_item_rating_counts(spark: SparkSession, tables_dir: str, out_dir: str
         .groupBy("item_id", "day")
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(F.col("rating").cast("double")).alias("avg_rating"))
     )
-    run_upserts(changes, f"{out}/daily")
-    return current_table(spark, f"{out}/daily", ["item_id", "day"])
+    return run_upserts(changes, f"{out}/daily", ["item_id", "day"])
+
+
+def streaming_title_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``item_id, n_users, mean_rating, last_rated_at`` per title, each user counting with their newest rating only."""
+    out = run_folder(spark, "stream-titles", out_dir)
+    changes = _valid_ratings(spark, tables_dir, out).groupBy("user_id", "item_id").agg(
+        F.max(F.struct("rated_at", "rating")).alias("m")
+    )
+    return run_upserts(
+        changes, f"{out}/titles", ["user_id", "item_id"], "item_id",
+        lambda current: current.groupBy("item_id").agg(
+            F.count(F.lit(1)).alias("n_users"),
+            F.avg(F.col("m.rating").cast("double")).alias("mean_rating"),
+            F.max("m.rated_at").alias("last_rated_at"),
+        ),
+    )

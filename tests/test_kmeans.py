@@ -95,3 +95,31 @@ def test_text_output_layout(spark, sf0001, scratch_dir):
     lines = spark.read.text(f"{scratch_dir}/iterations/iteration=0").collect()
     assert len(lines) == kmeans.point_table(spark, sf0001).count()
     assert all(re.fullmatch(rf"{number}( {number}){{7}}\t{number}( {number}){{7}}", r["value"]) for r in lines)
+
+
+def test_silhouettes_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(c, 2.0, (20, 3)) for c in (0, 4, 90)] + [[[500.0, 0, 0]], [[7.0, 7, 7]] * 3])
+    label = np.array([0] * 20 + [1] * 20 + [2] * 20 + [5] + [7] * 3)
+    d = ((x[:, None] - x[None]) ** 2).sum(-1)
+    s = np.zeros(len(x))
+    for i, c in enumerate(label):
+        mates = (label == c) & (np.arange(len(x)) != i)
+        if mates.any():
+            a, b = d[i, mates].mean(), min(d[i, label == o].mean() for o in set(label) - {c})
+            s[i] = (b - a) / max(a, b)
+    data = spark.createDataFrame([(r.tolist(), int(c)) for r, c in zip(x, label)], "features array<double>, cluster int")
+    got = {r["cluster"]: (r["size"], r["silhouette"]) for r in ops.silhouettes(data).collect()}
+    assert set(got) == set(label.tolist())
+    for c, (size, value) in got.items():
+        assert size == (label == c).sum() and abs(value - s[label == c].mean()) < 1e-9
+    assert ops.silhouettes(data.filter("cluster = 1")).first()["silhouette"] == 0
+    assert ops.silhouettes(data.filter("cluster = 99")).count() == 0
+
+
+def test_silhouettes_of_both_seed_sets(spark, sf001):
+    rows = kmeans.kmeans_silhouettes(spark, sf001).collect()
+    for name in ("random", "spread"):
+        history = kmeans.kmeans_cluster_history(spark, sf001, name).filter("iteration = 19").collect()
+        assert {(r["cluster"], r["size"]) for r in rows if r["centroid_set"] == name} == {(r["cluster"], r["size"]) for r in history}
+    assert all(-1 <= r["silhouette"] <= 1 for r in rows)

@@ -92,3 +92,25 @@ def test_another_graph_in_a_used_folder_gets_its_own_ranks(spark, scratch_dir):
     ranks = [{r["id"]: r["rank"] for r in pagerank.run_pagerank(e, scratch_dir, iterations=5).collect()} for e in (first, second, first)]
     fresh = {r["id"]: r["rank"] for r in pagerank.run_pagerank(second, None, iterations=5).collect()}
     assert set(ranks[0]) == {1, 2, 3} and ranks[1] == fresh and ranks[2] == ranks[0]
+
+
+def test_personalised_ranks_match_power_iteration(spark):
+    links = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1), (5, 5), (6, 5), (1, 2)]
+    table = spark.createDataFrame(links, "src long, dst long")
+    a = np.zeros((6, 6))
+    for u, v in set(links):
+        a[v - 1, u - 1] = 1.0
+    out = a.sum(axis=0)
+
+    def ranks(chosen):
+        e = np.isin(np.arange(1, 7), chosen) / len(chosen)
+        r = e
+        for _ in range(40):
+            r = 0.2 * e + 0.8 * (a @ (r / np.maximum(out, 1)) + r[out == 0].sum() * e)
+        return r
+
+    for chosen in ([2, 3], [1, 2, 3, 4, 5, 6]):
+        pages = spark.createDataFrame([(i,) for i in [*chosen, 99]], "id long")
+        got = dict(pagerank.run_personalized_pagerank(table, pages).collect())
+        assert np.allclose([got[i] for i in range(1, 7)], ranks(chosen), atol=1e-12) and len(got) == 6
+    assert [r["id"] for r in pagerank.ops.most_linked(table, 3).collect()] == [1, 2, 3]
