@@ -48,12 +48,19 @@ def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _fields(n: int):
+    """The white-space-separated tokens of ``value``; a line with fewer than ``n`` of them is an error."""
+    t = tokens(F.col("value"))
+    short = F.raise_error(F.concat(F.lit(f"expected {n} fields: "), F.col("value"))).cast("array<string>")
+    return F.when(F.size(t) >= n, t).otherwise(short)
+
+
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    """``src, dst`` from lines of two white-space-separated integers."""
-    t = tokens(F.trim(F.col("value")))
+    """``src, dst`` from lines of two white-space-separated integers; blank lines are skipped, shorter ones fail."""
+    t = _fields(2)
     return (
         spark.read.text(path)
-        .filter(F.size(t) >= 2)
+        .filter(F.size(tokens("value")) > 0)
         .select(t[0].cast("long").alias("src"), t[1].cast("long").alias("dst"))
     )
 
@@ -82,10 +89,10 @@ def read_labeled(spark: SparkSession, features_path: str, labels_path: str, sep:
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """``user_id, item_id, rating`` from lines of three white-space-separated numbers."""
-    t = tokens(F.trim(F.col("value")))
+    """``user_id, item_id, rating`` from lines of three white-space-separated numbers; blank lines are skipped, shorter ones fail."""
+    t = _fields(3)
     return (
         spark.read.text(path)
-        .filter(F.size(t) >= 3)
+        .filter(F.size(tokens("value")) > 0)
         .select(t[0].cast("long").alias("user_id"), t[1].cast("long").alias("item_id"), t[2].cast("int").alias("rating"))
     )

@@ -89,3 +89,32 @@ def test_dot_product_is_the_same_beyond_the_unrolled_width(spark):
 
     row = spark.createDataFrame([([1.0, 2.0, 3.0], [4.0, 5.0])], "a array<double>, b array<double>")
     assert row.select(dot_upto("a", "b", 3), dot_upto("a", "b", 1000)).first() == (14.0, 14.0)
+
+
+def test_recommendations_match_all_scores(spark):
+    rng = np.random.default_rng(11)
+    p, q = rng.normal(size=(13, 4)), rng.normal(size=(17, 4))
+    q[5] = q[3]  # equal titles go by id
+    rated = {(u, i) for u in range(13) for i in range(17) if rng.random() < 0.3} | {(0, i) for i in range(15)}
+    factors = spark.createDataFrame(
+        [("user", u, p[u].tolist()) for u in range(13)] + [("item", i + 100, q[i].tolist()) for i in range(17)],
+        "side string, id long, factors array<double>",
+    )
+    ratings = spark.createDataFrame([(u, i + 100) for u, i in rated], "user_id long, item_id long")
+    want = set()
+    for u in range(13):
+        order = sorted((-round(float(p[u] @ q[i]), 9), i) for i in range(17) if (u, i) not in rated)
+        want |= {(u, r + 1, i + 100) for r, (_, i) in enumerate(order[:10])}
+    for blocks in ((2000, 5000), (4, 6)):
+        got = ops.recommend_items(factors, ratings, 10, *blocks).collect()
+        assert {(r["user_id"], r["rank"], r["item_id"]) for r in got} == want
+
+
+def test_the_recommendation_job_replaces_its_output(spark, sf0001, scratch_dir):
+    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    for n in (3, 2):
+        got = factorization.run_title_recommendations(ratings, scratch_dir, n, k=3, epochs=2).toPandas()
+        assert got["rank"].max() == n and not got.duplicated(["user_id", "item_id"]).any()
+        current = spark.read.parquet(f"{scratch_dir}/ratings")
+        assert spark.createDataFrame(got).join(current, ["user_id", "item_id"]).count() == 0
+        assert set(got["user_id"]) == {r[0] for r in current.select("user_id").distinct().collect()}
