@@ -164,9 +164,9 @@ class StepStore:
     def _path(self, name: str, step: int) -> str:
         return f"{self.root}/{name}/step={step:06d}"
 
-    def save(self, name: str, step: int, df: DataFrame) -> DataFrame:
+    def save(self, name: str, step: int, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         path = self._path(name, step)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         self._written.add(path)
         return self.spark.read.parquet(path)
 

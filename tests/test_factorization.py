@@ -51,7 +51,7 @@ def test_single_block_equals_sequential_numpy(spark, scratch_dir):
     # One block: the visit order is the seeded permutation of the ratings sorted by (user, item).
     table = ratings.toPandas().sort_values(["user_id", "item_id"]).reset_index(drop=True)
     for epoch in range(1, epochs + 1):
-        order = np.random.default_rng([seed, 0, 0, epoch, 0]).permutation(len(table))
+        order = np.random.default_rng([seed, 0, epoch, 0]).permutation(len(table))
         for t in order:
             u, i, r = table.user_id[t], table.item_id[t], table.rating[t]
             pu, qi = p[u].copy(), q[i].copy()
@@ -63,6 +63,48 @@ def test_single_block_equals_sequential_numpy(spark, scratch_dir):
         assert np.allclose(r.factors, want, rtol=1e-9, atol=1e-12)
 
 
+def test_models_trained_together_equal_models_trained_apart(spark, sf0001, scratch_dir):
+    from sparkmine.sources.ratings import current_ratings
+
+    ratings = current_ratings(factorization.rating_events(spark, sf0001))
+    grid = {0: (2, 0.0), 1: (5, 0.2)}
+    runs = {"both": grid, "first": {0: grid[0]}, "second": {1: grid[1]}}
+    got = {}
+    for name, models in runs.items():
+        factors, _ = ops.factorize(ratings, StepStore(spark, f"{scratch_dir}/{name}"), models, epochs=2, blocks=3)
+        got[name] = {(r["model"], r["side"], r["id"]): r["factors"] for r in factors.collect()}
+    apart = got["first"] | got["second"]
+    assert got["both"].keys() == apart.keys()
+    assert all(np.allclose(v, apart[key], rtol=1e-9) and len(v) == grid[key[0]][0] for key, v in got["both"].items())
+
+
+def test_many_blocks_visit_every_rating_once_an_epoch(spark, scratch_dir):
+    # Every user rates one title of their own, so the result does not depend on the order of visits.
+    ratings = spark.createDataFrame([(u, u + 100, float(u % 5 + 1)) for u in range(40)], "user_id long, item_id long, rating double")
+    start = {(r["side"], r["id"]): np.array(r["factors"]) for r in ops.init_factors(ratings, 3).collect()}
+    factors, _ = ops.factorize(ratings, StepStore(spark, scratch_dir), {0: (3, 0.2)}, epochs=1, blocks=ops.CHAINED + 2)
+    got = {(r["side"], r["id"]): r["factors"] for r in factors.collect()}
+    for u in range(40):
+        p, q = start["user", u], start["item", u + 100]
+        e = u % 5 + 1 - p @ q
+        assert np.allclose(got["user", u], p + 0.03 * (e * q - 0.2 * p))
+        assert np.allclose(got["item", u + 100], q + 0.03 * (e * p - 0.2 * q))
+
+
+def test_errors_and_objective_match_plain_sums(spark):
+    ratings = spark.createDataFrame([(1, 10, 4.0), (2, 10, 2.0), (1, 11, 5.0), (3, 10, 1.0)], "user_id long, item_id long, rating double")
+    p, q = {1: [1.0, 2.0], 2: [0.5, 0.0]}, {10: [1.0, 1.0], 11: [2.0, 0.5]}
+    rows = [(m, "user", i, [x * (m + 1) for x in v]) for m in (0, 1) for i, v in p.items()]
+    rows += [(m, "item", i, v) for m in (0, 1) for i, v in q.items()]
+    factors = spark.createDataFrame(rows, "model int, side string, id long, factors array<double>")
+    # Model 0 predicts 3, 0.5 and 3; model 1 twice that; user 3 has no factors.
+    sse = {0: 1 + 2.25 + 4, 1: 4 + 1 + 1}
+    assert ops.rating_error(ratings, factors, [0, 1]) == {m: (4, 1, sse[m]) for m in sse}
+    norms = {0: 5.25 + 6.25, 1: 4 * 5.25 + 6.25}
+    got = ops.factor_objective(ratings, factors, {0: (2, 0.2), 1: (2, 0.5)})
+    assert np.allclose([got[0], got[1]], [sse[0] + 0.2 * norms[0], sse[1] + 0.5 * norms[1]])
+
+
 def test_initial_factors_are_used(spark, scratch_dir):
     ratings = spark.createDataFrame([(1, 10, 4.0), (2, 10, 2.0)], "user_id long, item_id long, rating double")
     initial = spark.createDataFrame(
