@@ -56,8 +56,9 @@ def pagerank(
     the teleports and the rank of pages without out-links go to those pages
     only, in equal shares.
 
-    The transition table ``src, dst, prob, dst_dangling, dst_share`` is hash-partitioned
-    by ``src`` and checkpointed once.  A step joins it with the current ranks
+    The transition table ``src, dst, prob, dst_dangling, dst_share`` is checkpointed
+    once, spread evenly over all tasks when the ranks can be broadcast, else
+    hash-partitioned by ``src``.  A step joins it with the current ranks
     (broadcast when the vertex count is within the broadcast bound, else a
     shuffle of the vertex-sized rank table only) and sums contributions by
     ``dst`` with map-side pre-aggregation, so a page with a huge in-degree does
@@ -105,16 +106,16 @@ def pagerank(
     n, targets = verts.agg(F.count(F.lit(1)), F.greatest(F.count("target"), F.lit(1))).first()
     verts = verts.select("id", "dangling", "has_in", (F.coalesce("target", F.lit(0)) / F.lit(float(targets))).alias("share"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    small = n <= BROADCAST_MAX_ROWS
     # Checkpointed (the recovery source after a lost executor) and cached, since
-    # every iteration scans it; both keep its partitioning by src.
+    # every iteration scans it; both keep its partitioning.
     trans = checkpointed(
         e.join(outdeg, "src")
         .join(verts.select(F.col("id").alias("dst"), F.col("dangling").alias("dst_dangling"), F.col("share").alias("dst_share")), "dst")
         .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("prob"), "dst_dangling", "dst_share")
-        .repartition(parts, "src")
+        .repartition(parts, "src", *(["dst"] if small else []))
     ).persist(StorageLevel.MEMORY_AND_DISK)
     no_in = verts.filter(~F.col("has_in")).select("id", "dangling", "share")
-    small = n <= BROADCAST_MAX_ROWS
     for step in range(done + 1, iterations + 1):
         cur = ranks.select(F.col("id").alias("src"), "rank")
         cur = F.broadcast(cur) if small else cur.repartition(parts, "src")

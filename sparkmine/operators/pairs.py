@@ -1,9 +1,8 @@
 """Pairs of members that share a group, with hot groups spread over many tasks.
 
 Several operators need, for every group ``g``, the ordered pairs ``(x, y)`` of
-its distinct members: mutual friends (a group is one friend list), SimRank (a
-group is one vertex's neighbourhood) and co-purchase graphs (a group is one
-order).  A plain self join on ``g`` sends a whole group to one task, and its
+its distinct members: mutual friends (a group is one friend list) and
+co-purchase graphs (a group is one order).  A plain self join on ``g`` sends a whole group to one task, and its
 ``d**2`` pairs with it.  Here a group with more than ``chunk`` members is
 split: its left copies are hashed into ``ceil(d / chunk)`` salt buckets and
 its right copies replicated once per bucket, so each task builds at most

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions import tokens, utc_day
-from sparkmine.operators.itemsets import _PAIRS_OF
+from sparkmine.operators.itemsets import item_pairs
 from sparkmine.runtime import run_folder
 from sparkmine.sources.ratings import rating_validity
 from sparkmine.streaming.runner import run_appends, run_upserts, table_stream
@@ -41,10 +41,8 @@ def streaming_pair_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
     """``item_a < item_b, baskets``: running co-occurrence counts of every item pair."""
     out = run_folder(spark, "stream-pairs", out_dir)
     changes = (
-        _basket_items(spark, tables_dir)
-        .filter(F.size("items") >= 2)
-        .select(F.explode(F.expr(_PAIRS_OF.format(c="items"))).alias("p"))
-        .groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"))
+        item_pairs(_basket_items(spark, tables_dir))
+        .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("baskets"))
     )
     return run_upserts(changes, out, ["item_a", "item_b"])

@@ -91,6 +91,12 @@ def test_many_blocks_visit_every_rating_once_an_epoch(spark, scratch_dir):
         assert np.allclose(got["item", u + 100], q + 0.03 * (e * p - 0.2 * q))
 
 
+def test_no_ratings_give_no_factors(spark, scratch_dir):
+    ratings = spark.createDataFrame([], "user_id long, item_id long, rating double")
+    factors, _ = ops.factorize(ratings, StepStore(spark, scratch_dir), {0: (3, 0.2)}, epochs=1)
+    assert factors.count() == 0
+
+
 def test_errors_and_objective_match_plain_sums(spark):
     ratings = spark.createDataFrame([(1, 10, 4.0), (2, 10, 2.0), (1, 11, 5.0), (3, 10, 1.0)], "user_id long, item_id long, rating double")
     p, q = {1: [1.0, 2.0], 2: [0.5, 0.0]}, {10: [1.0, 1.0], 11: [2.0, 0.5]}
