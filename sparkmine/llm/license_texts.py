@@ -1,6 +1,6 @@
 """Public licence texts and the one-line notices that files carry instead of them.
 
-Copyright lines are left out: the canonical form drops them.
+Copyright statements are left out: the canonical form drops them.
 """
 
 WARRANTY_MIT = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT

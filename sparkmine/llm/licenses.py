@@ -1,7 +1,7 @@
 """Find licence texts and notices by the digest of their canonical form.
 
 Two copies of a licence differ in case, punctuation, line breaks, the copyright
-line and a few spellings.  The canonical form drops all of that, so a whole text
+statement and a few spellings.  The canonical form drops all of that, so a whole text
 equals a known licence exactly when their digests are equal, and one hash join
 finds every match.  The same lookup runs over each line of a document, since a
 file mostly carries its licence as a one-line notice.
@@ -28,27 +28,49 @@ EQUIVALENT_WORDS = {
 
 
 COPYRIGHT_MARKS = ("copyright", "(c)", "©")
+# Words that follow "copyright" in the prose of licences, where no holder is named.
+PROSE_WORDS = (
+    "notices?|holders?|owners?|ownership|licen[sc]es?|laws?|statements?|disclaimers?|interests?|rights?|treaty|treaties|"
+    "infringements?|protections?|claims?|status|lines?|information|material|legislation|acts?|doctrines?|permissions?|"
+    "and|or|on|in|to|for|is|are|as|of|if|does|resulting|that|with|under"
+)
+# A form to fill in, as in "Copyright (c) <year> <name>"; it ends with its last bracket.
+BLANK_STATEMENT = r"copyright[ \t:]*(?:\(c\)|©)?(?:[ \t,.]*[<\[{][^<>\[\]{}\n]*[>\]}]){1,8}"
+# Where a copyright statement begins: a mark with a year or a second mark, or at the head of a line one with a holder.
+# "(c)" alone also numbers paragraphs, so without a year it counts only at the head of the text.
+STATEMENT = (
+    r"(?m)copyright[ \t:,]*(?:\(c\)|©|(?=\d{4}))|(?:\(c\)|©)[ \t]*(?:copyright\b|(?=\d{4}))|"
+    rf"^[ \t*#/;-]*(?:©|copyright[ \t:]+(?!(?:{PROSE_WORDS})\b)(?=\p{{L}}))|\A[\s*#/;-]*\(c\)"
+)
+# Stands for the beginning of a statement until its end is known.
+STATEMENT_WORD = "copyrightstatement"
+OPENING_WORDS = 3
 
 
 def _contains_any(column: str, words: Iterable[str]) -> Column:
     return reduce(operator.or_, [F.contains(F.col(column), F.lit(w)) for w in words])
 
 
-def with_canonical_lines(df: DataFrame, text: str, lines: str) -> DataFrame:
+def with_canonical_lines(df: DataFrame, text: str, lines: str, openings: Iterable[str] = ()) -> DataFrame:
     """Replace column ``text`` by ``lines``: its lines in lower case, one spelling and single spaces.
 
-    Copyright lines become empty.  Each step is its own projection, so that Spark
-    computes it once however often the next step refers to it; the costly
+    Copyright statements go.  They end with their line or where one of ``openings``, the
+    canonical first words of licences, follows.  Each step is its own projection, so that
+    Spark computes it once however often the next step refers to it; the costly
     replacements run only on texts that hold what they look for.
     """
     df = df.withColumn(text, F.lower(text))
-    no_marks = F.regexp_replace(text, r"(?m)^[ \t*#/;-]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
-    df = df.withColumn(text, F.when(_contains_any(text, COPYRIGHT_MARKS), no_marks).otherwise(F.col(text)))
+    marked = F.regexp_replace(F.regexp_replace(text, BLANK_STATEMENT, " "), STATEMENT, f" {STATEMENT_WORD} ")
+    df = df.withColumn(text, F.when(_contains_any(text, COPYRIGHT_MARKS), marked).otherwise(F.col(text)))
     df = df.withColumn(text, F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
     same = F.col(text)
     for spelling, standard in EQUIVALENT_WORDS.items():
         same = F.regexp_replace(same, rf"\b{spelling}\b", standard)
     df = df.withColumn(text, F.when(_contains_any(text, EQUIVALENT_WORDS), same).otherwise(F.col(text)))
+    end = "|".join([*(rf" {words}\b" for words in openings), " ?$"])
+    statement = rf"(?m)(?:\b{STATEMENT_WORD}\b[^\n]*?|^ ?all rights reserved)(?={end})"
+    held = _contains_any(text, [STATEMENT_WORD, "all rights reserved"])
+    df = df.withColumn(text, F.when(held, F.regexp_replace(text, statement, "")).otherwise(F.col(text)))
     return df.withColumn(lines, F.transform(F.split(text, "\n"), lambda x: F.trim(x))).drop(text)
 
 
@@ -62,6 +84,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return literal_table(spark, LICENSE_TEXTS, "license_id string, text string")
 
 
+def license_openings(known: DataFrame) -> list[str]:
+    """The distinct first words of the canonical texts of ``known`` (``text``)."""
+    words = F.split(whole_text("lines"), " ")
+    first = with_canonical_lines(known.select("text").dropna(), "text", "lines").select(
+        F.array_join(F.slice(words, 1, OPENING_WORDS), " ").alias("opening")
+    )
+    return sorted(r["opening"] for r in first.where("opening != ''").distinct().collect())
+
+
 def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Documents of ``docs`` (``doc_id``, ``text``) that are or carry a known licence.
 
@@ -73,11 +104,12 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     replaces licences (``license_id, text``); equal texts under several ids all match.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    digests = with_canonical_lines(known.select("license_id", "text").dropna(), "text", "lines")
+    openings = license_openings(known)
+    digests = with_canonical_lines(known.select("license_id", "text").dropna(), "text", "lines", openings)
     digests = digests.select("license_id", whole_text("lines").alias("part")).where("part != ''")
     digests = digests.select("license_id", F.sha2("part", 256).alias("digest")).distinct()
 
-    texts = with_canonical_lines(docs.select("doc_id", "text").where(F.col("text").isNotNull()), "text", "lines")
+    texts = with_canonical_lines(docs.select("doc_id", "text").where(F.col("text").isNotNull()), "text", "lines", openings)
     whole = F.array(F.struct(F.lit(0).alias("line"), whole_text("lines").alias("part")))
     each = F.transform("lines", lambda x, i: F.struct((i + 1).alias("line"), x.alias("part")))
     parts = texts.select("doc_id", F.inline(F.when(F.size("lines") > 1, F.concat(whole, each)).otherwise(whole)))

@@ -1,7 +1,9 @@
+import textwrap
+
 from pyspark.sql import functions as F
 
 from sparkmine.llm import licenses
-from sparkmine.llm.license_texts import MIT
+from sparkmine.llm.license_texts import LICENSE_TEXTS, MIT
 from sparkmine.runtime import literal_table
 
 
@@ -22,6 +24,27 @@ def test_copies_differ_in_case_punctuation_copyright_and_spelling(spark):
     assert found(docs.limit(0)) == set()
 
 
+def wrapped(text, width):
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in text.split("\n\n"))
+
+
+def test_licences_are_found_in_any_line_width_and_with_any_copyright_statement(spark):
+    # The holders are made up for the test.
+    statements = [
+        "Copyright (c) 2020 Someone, Inc.", "Copyright 2019-2021 J. Doe <doe@example.org>. All rights reserved.", "© Some Company",
+        "(c) 2020 Someone", "Copyright Someone and others\nAll rights reserved.", "Copyright (c) <year> <copyright holders>",
+    ]
+    rows, want = [], set()
+    for name, text in LICENSE_TEXTS:
+        copies = [wrapped(text, width) for width in range(40, 121, 5)]
+        copies += [f"{s}\n\n{text}" for s in statements] + [" ".join(f"{s} {text}".split()) for s in statements]
+        for copy in copies:
+            want.add((len(rows), name))
+            rows.append((len(rows), copy))
+    got = {r[:2] for r in found(spark.createDataFrame(rows, "doc_id long, text string")) if r[2] == "document"}
+    assert want - got == set()
+
+
 def test_own_licences_replace_the_known_ones(spark):
     known = literal_table(spark, [("A", "Use it."), ("B", "use it"), ("C", None), ("D", "...")], "license_id string, text string")
     docs = literal_table(spark, [(1, "USE -- IT"), (2, "Released under the MIT License.")], "doc_id long, text string")
