@@ -1,3 +1,4 @@
+import pkgutil
 import textwrap
 
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def test_copies_differ_in_case_punctuation_copyright_and_spelling(spark):
 
 
 def wrapped(text, width):
-    return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in text.split("\n\n"))
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False) for p in text.split("\n\n"))
 
 
 def test_licences_are_found_in_any_line_width_and_with_any_copyright_statement(spark):
@@ -45,6 +46,45 @@ def test_licences_are_found_in_any_line_width_and_with_any_copyright_statement(s
     assert want - got == set()
 
 
+def test_long_licences_and_file_headers_are_found(spark):
+    # The files are made up for the test.
+    apache = """# Copyright 2020 Someone
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+
+import os
+"""
+    gpl = """/* frob.c - frobs
+ * Copyright (C) 2020 Someone
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int x;
+"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+
+int x;"""
+    rows = [(1, apache), (2, gpl), (3, mpl), (4, "One\nparagraph.\n\nAnd\nanother.")]
+    long = [("Apache-2.0", "Apache"), ("GPL-3.0", "GNU GENERAL"), ("LGPL-2.1", "GNU LESSER"), ("MPL-2.0", "Mozilla")]
+    for i, (name, start) in enumerate(long):
+        text = pkgutil.get_data("sparkmine.llm", f"licenses_full/{name}.txt").decode()
+        assert text.strip().startswith(start)
+        rows.append((10 + i, text))
+    got = found(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r for r in got if r[0] < 10} == {(1, "Apache-2.0", "paragraph", 1, 3), (2, "GPL-2.0", "paragraph", 1, 3), (3, "MPL-2.0", "paragraph", 1, 1)}
+    assert {r[:3] for r in got if r[2] == "document"} == {(10 + i, name, "document") for i, (name, _) in enumerate(long)}
+
+
 def test_own_licences_replace_the_known_ones(spark):
     known = literal_table(spark, [("A", "Use it."), ("B", "use it"), ("C", None), ("D", "...")], "license_id string, text string")
     docs = literal_table(spark, [(1, "USE -- IT"), (2, "Released under the MIT License.")], "doc_id long, text string")
