@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import bpe, chat, decontaminate, embeddings, language, licenses, line_dedup, ngram_lm, shards, simhash
+from sparkmine.llm import (
+    bpe, chat, decontaminate, embeddings, language, licenses, line_dedup, neighbours, ngram_lm, periodic, shards, simhash, spelling,
+)
 from sparkmine.runtime import run_folder
 from sparkmine.sources.tables import read_table
 
@@ -111,3 +113,31 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with passages removed that an earlier document holds already."""
     return line_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Frequent words of ``docs`` with the more frequent word each is probably a variant of."""
+    return spelling.spelling_variants(spelling.count_words(docs))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: periodic stretches of words, the longest one, and digests of all and of the text without repeats."""
+    found = periodic.collapse_runs(docs)
+    ordered = F.transform("runs", lambda r: F.struct((-r["length"]).alias("length"), r["start"], r["period"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", F.array_min(ordered)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.length")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
