@@ -9,7 +9,9 @@ is the rank held by pages without out-links, spread evenly over all pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -21,6 +23,7 @@ from sparkmine.runtime import (
     literal_table,
     reused,
     with_dense_index,
+    without_adaptive_planning,
 )
 
 
@@ -169,30 +172,68 @@ def top_ranked(ranks: DataFrame, n: int = 100, rel_tol: float = 1e-12) -> DataFr
     return literal_table(ranks.sparkSession, rows, "position int, id long, rank double")
 
 
-def walk_tables(edges: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Indexed tables for random walks.
+def move_table(edges: DataFrame) -> tuple[DataFrame, int, int]:
+    """Everything a random walk can do next, as ``move, id, first, outdeg``, with the numbers of links and pages.
 
-    ``E(gidx, dst, dst_first, dst_outdeg)``: edges numbered 0.. in ``(src, dst)``
-    order, so the out-edges of ``u`` are ``first(u) .. first(u) + outdeg(u) - 1``.
-    ``V(vidx, id, first, outdeg)``: vertices numbered 0..N-1, for uniform jumps.
-    A walker picks an out-edge by its global number, so each join key is one
-    edge: a page that draws many walkers still spreads them over its edges.
+    Moves 0, 1, ... are the distinct links in ``(src, dst)`` order, so the links of a page are
+    ``first .. first + outdeg - 1``; after them come jumps, one to every page.  ``id`` is the page
+    a move leads to, ``first`` and ``outdeg`` its own links.
     """
-    e = with_dense_index(edges.select("src", "dst").distinct(), ["src", "dst"], "gidx")
-    first = e.groupBy("src").agg(F.min("gidx").alias("first"), F.count(F.lit(1)).alias("outdeg"))
-    ids = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    verts = ids.join(first.withColumnRenamed("src", "id"), "id", "left").select(
-        "id", F.coalesce("first", F.lit(-1)).alias("first"), F.coalesce("outdeg", F.lit(0)).alias("outdeg")
-    )
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    v = checkpointed(with_dense_index(verts, ["id"], "vidx").repartition(parts, "vidx"))
-    n = v.count()
-    edge_tab = checkpointed(
-        e.join(v.select(F.col("id").alias("dst"), F.col("first").alias("dst_first"), F.col("outdeg").alias("dst_outdeg")), "dst")
-        .select("gidx", "dst", "dst_first", "dst_outdeg")
-        .repartition(parts, "gidx")
+    links = with_dense_index(edges.select("src", "dst").distinct(), ["src", "dst"], "move")
+    first = links.groupBy(F.col("src").alias("id")).agg(F.min("move").alias("first"), F.count(F.lit(1)).alias("outdeg"))
+    ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    pages = with_dense_index(ids, ["id"], "page").join(first, "id", "left").select(
+        "page", "id", F.coalesce("first", F.lit(-1)).alias("first"), F.coalesce("outdeg", F.lit(0)).alias("outdeg")
+    )
+    n_links = links.count()
+    jumps = pages.select((F.col("page") + n_links).alias("move"), "id", "first", "outdeg")
+    moves = links.select("move", F.col("dst").alias("id")).join(pages.drop("page"), "id").select(jumps.columns).unionByName(jumps)
+    moves = checkpointed(moves.repartition(parts, "move").sortWithinPartitions("move"))
+    return moves, n_links, moves.count() - n_links
+
+
+# Walkers of one row that draw their next move at once.
+PACKET = 4096
+# Steps taken by one job.
+STEPS_PER_JOB = 8
+
+
+def take_step(walkers: DataFrame, moves: DataFrame, walks: int, links: int, pages: int, teleport: float, seed: int) -> DataFrame:
+    """Let all walkers stop or move on.
+
+    A row of ``walkers`` and of the result is a move with the page it leads to (as in ``moves``): ``n0``
+    walkers of every page's first walk have just come by it, and ``v0`` came before; ``n1`` and ``v1``
+    count the second walk, and so on.  Draws are keyed by step, move and the walker's place in the row, so
+    each walker has its own and a rerun repeats them.  Only counts per move are shuffled, summed
+    before that: a page that draws many walkers costs one row per link.
+    """
+    end = [reduce(Column.__add__, [F.col(f"n{k}") for k in range(r + 1)]) for r in range(walks)]
+    before = [(F.col(f"v{r}") + F.col(f"n{r}")).alias(f"v{r}") for r in range(walks)]
+    long = [F.lit(i).cast("long") for i in (-1, 0, PACKET)]
+    # Packet -1 is the row itself, which keeps the counts so far.
+    packets = F.when(end[-1] > 0, F.concat(F.array(long[0]), F.sequence(long[1], end[-1] - 1, long[2]))).otherwise(F.array(long[0]))
+    rows = walkers.select(
+        "move", "first", "outdeg", "step", *before, *[c.alias(f"end{r}") for r, c in enumerate(end)], F.explode(packets).alias("packet")
     )
-    return edge_tab, v, n
+    last = F.when(F.col("packet") < 0, F.col("packet")).otherwise(F.least(F.col("packet") + PACKET, F.col(f"end{walks - 1}")) - 1)
+    rows = rows.withColumn("walker", F.explode(F.sequence("packet", last)))
+
+    def draw(i: int) -> Column:
+        return uniform(seed, "move", "walker", "step", F.lit(i))
+
+    stays = F.col("walker") < 0
+    along = F.when(F.col("outdeg") > 0, F.col("first") + F.floor(draw(1) * F.col("outdeg"))).otherwise(links + F.floor(draw(1) * pages))
+    walk = reduce(Column.__add__, [(F.col("walker") >= F.col(f"end{r}")).cast("int") for r in range(walks)])
+    gone = rows.where(stays | (draw(0) >= teleport)).select(
+        F.when(stays, F.col("move")).otherwise(along.cast("long")).alias("move"), "step",
+        F.when(~stays, walk).alias("r"), *[F.when(stays, F.col(f"v{r}")).alias(f"v{r}") for r in range(walks)],
+    )
+    counted = gone.groupBy("move").agg(
+        (F.max("step") + 1).alias("step"), *[F.count(F.when(F.col("r") == r, 1)).alias(f"n{r}") for r in range(walks)],
+        *[F.coalesce(F.sum(f"v{r}"), long[1]).alias(f"v{r}") for r in range(walks)],
+    )
+    return counted.join(moves, "move").select(walkers.columns)
 
 
 def random_walk_visits(
@@ -205,53 +246,43 @@ def random_walk_visits(
 ) -> tuple[DataFrame, int]:
     """Visit counts of ``walks`` random walks started at every vertex.
 
-    Every walker is a row ``start, r, pos``; all walkers advance together.
-    Before each step a walker stops with probability ``teleport``; otherwise
-    it moves to a uniform out-neighbour, or to a uniform vertex when it has
-    none.  Draws are keyed by ``(seed, start, r, step)``, so a rerun repeats.
-    Each step's walkers are written to ``store`` (the resume point) and the
-    loop ends when none is left.  Returns ``id, r, visits`` per walk index
-    ``r`` (so estimates for fewer walks per vertex reuse the same walks) and N.
+    Before each step a walker stops with probability ``teleport``; otherwise it moves to a
+    uniform out-neighbour, or to a uniform vertex when it has none.  All walkers advance
+    together, as counts per link.  A job takes ``STEPS_PER_JOB`` steps and writes the
+    walkers left and the visits on the way to ``store``, where a stopped run resumes.  Returns
+    ``id, r, visits`` per walk index ``r`` (so estimates for fewer walks per vertex reuse the
+    same walks) and N.
     """
     spark = edges.sparkSession
-    edge_tab, verts, n = walk_tables(edges)
-    done = store.last_finished()
-    if done is None:
-        start = verts.select(
-            F.col("id").alias("start"), F.explode(F.sequence(F.lit(0), F.lit(walks - 1))).alias("r"),
-            F.col("id").alias("pos"), "first", "outdeg",
-        )
-        cur = store.save("walkers", 0, start)
-        store.finish(0, {"alive": int(n * walks)})
-        done, alive = 0, n * walks
-    else:
-        cur = store.load("walkers", done)
-        alive = store.history().orderBy(F.col("step").desc()).first()["alive"]
-    step = done
-    while alive > 0:
-        step += 1
-        go = cur.filter(uniform(seed, "start", "r", F.lit(step), F.lit(0)) >= F.lit(teleport)).withColumn(
-            "_u", uniform(seed, "start", "r", F.lit(step), F.lit(1))
-        )
-        moved = (
-            go.filter(F.col("outdeg") > 0)
-            .select("start", "r", (F.col("first") + F.floor(F.col("_u") * F.col("outdeg"))).cast("long").alias("gidx"))
-            .join(edge_tab, "gidx")
-            .select("start", "r", F.col("dst").alias("pos"), F.col("dst_first").alias("first"), F.col("dst_outdeg").alias("outdeg"))
-        )
-        jumped = (
-            go.filter(F.col("outdeg") == 0)
-            .select("start", "r", F.floor(F.col("_u") * F.lit(n)).cast("long").alias("vidx"))
-            .join(verts, "vidx")
-            .select("start", "r", F.col("id").alias("pos"), "first", "outdeg")
-        )
-        obs = Observation(f"walk-{step}")
-        cur = store.save("walkers", step, moved.unionByName(jumped).observe(obs, F.count(F.lit(1)).alias("n")))
-        alive = int(obs.get["n"])
-        store.finish(step, {"alive": int(alive)})
-    paths = [store._path("walkers", s) for s in range(0 if count_start else 1, step + 1)]
-    visited = spark.read.parquet(*paths).groupBy(F.col("pos").alias("id"), "r").agg(F.count(F.lit(1)).alias("visits"))
-    return visited, n
+    moves, links, pages = move_table(edges)
+    moves = moves.persist(StorageLevel.MEMORY_AND_DISK)
+    now, seen = [f"n{r}" for r in range(walks)], [f"v{r}" for r in range(walks)]
+    step = store.last_finished()
+    if step is None:
+        start = {"step": F.lit(0), **{c: F.lit(1).cast("long") for c in now}, **{c: F.lit(0 if count_start else -1).cast("long") for c in seen}}
+        store.save("walkers", 0, moves.where(F.col("move") >= links).withColumns(start))
+        store.finish(0, {"alive": pages * walks})
+        step = 0
+    alive = store.history().orderBy(F.desc("step")).first()["alive"]
+    some = reduce(Column.__add__, [F.col(c) for c in now])
+    with without_adaptive_planning(spark):
+        while alive:
+            walkers = store.load("walkers", step)
+            if step:
+                walkers = walkers.where(some > 0).withColumns({c: F.lit(0).cast("long") for c in seen})
+            for _ in range(STEPS_PER_JOB):
+                walkers = take_step(walkers, moves, walks, links, pages, teleport, seed)
+            step += STEPS_PER_JOB
+            obs = Observation(f"walk-{step}")
+            store.save("walkers", step, walkers.observe(obs, F.sum(some).alias("n")))
+            alive = int(obs.get["n"] or 0)
+            store.finish(step, {"alive": alive})
+    moves.unpersist()
+    done = [store._path("walkers", s) for s in store.finished_steps() if s]
+    if not done:
+        return moves.select("id", F.lit(0).alias("r"), F.lit(0).cast("long").alias("visits")).limit(0), pages
+    visited = spark.read.parquet(*done).groupBy("id").agg(*[F.sum(c).alias(c) for c in seen])
+    return visited.select("id", F.posexplode(F.array(*seen)).alias("r", "visits")).where(F.col("visits") > 0), pages
 
 
 def monte_carlo_estimate(visited: DataFrame, verts: DataFrame, n: int, walks: int, teleport: float = 0.2) -> DataFrame:

@@ -44,10 +44,38 @@ def test_monte_carlo_within_bounds(spark, sf0001):
         assert (est == again).all()
 
 
-def test_estimate_error_has_all_rows(spark, sf0001):
-    err = pagerank.pagerank_estimate_error(spark, sf0001).toPandas()
-    assert len(err) == 12
-    assert (err["mean_error"] >= 0).all()
+def test_estimate_error_matches_numpy(spark, sf0001, scratch_dir):
+    ids, r = _numpy_ranks(sf0001)
+    exact = dict(zip(ids, r))
+    got = pagerank.run_pagerank_error(spark.read.parquet(f"{sf0001}/links.parquet"), scratch_dir).toPandas()
+    want = {}
+    for walks in (1, 3, 5):
+        est = spark.read.parquet(f"{scratch_dir}/estimates/walks={walks}").toPandas().sort_values(["estimate", "id"], ascending=[False, True])
+        assert len(est) == len(ids) and abs(est.estimate.sum() - 0.8) <= 0.8 * 6 / np.sqrt(len(ids) * walks)
+        for k in (10, 30, 50, 100):
+            top = est.head(k)
+            total = sum(abs(e - exact[i]) for i, e in zip(top.id, top.estimate))
+            want[walks, k] = (total / len(top), total)
+    assert {(w, k) for w, k in zip(got.walks, got.k)} == want.keys()
+    for row in got.itertuples():
+        assert np.allclose((row.mean_error, row.total_error), want[row.walks, row.k], rtol=1e-9)
+
+
+def test_walkers_of_a_busy_page_draw_in_packets(spark, scratch_dir, monkeypatch):
+    from sparkmine.operators import pagerank as ops
+    from sparkmine.runtime import StepStore
+
+    # 400 pages link to page 0 alone, which links to two pages without links.
+    edges = spark.createDataFrame([(i, 0) for i in range(3, 403)] + [(0, 1), (0, 2)], "src long, dst long")
+    counts = []
+    for packet in (4096, 7):
+        monkeypatch.setattr(ops, "PACKET", packet)
+        visits, n = ops.random_walk_visits(edges, StepStore(spark, f"{scratch_dir}/{packet}"), 3)
+        counts.append(sorted(map(tuple, visits.collect())))
+    assert counts[0] == counts[1] and n == 403
+    seen = {(i, r): v for i, r, v in counts[0]}
+    for r in range(3):  # about 320 first arrivals, and 0.512 of those before come again
+        assert 540 < seen[0, r] < 780 and 190 < seen[1, r] < 340
 
 
 def test_walks_agree_with_bounds(spark, sf0001):
