@@ -9,7 +9,9 @@ from the previous iteration; the diagonal stays 1.
 Scores are stored sparsely, one row per unordered pair ``x < y`` with a
 positive score, and mirrored (plus the implicit diagonal) when read.  The
 double sum is two join-and-aggregate rounds: first over the neighbours of
-``x``, then over the neighbours of ``y``, each pre-aggregated map-side.
+``x``, then over the neighbours of ``y``, each pre-aggregated map-side.  Each round is a
+sparse matrix product; a vertex with many neighbours is cut into pieces on both sides,
+every two pieces meet in a task of their own, and their partial sums are added up.
 Every iteration is written to the run folder (lineage cut, resume point and
 per-iteration output).
 """
@@ -19,7 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.runtime import StepStore, reused
+from sparkmine.runtime import StepStore, broadcast_if_small, reused
+
+# Neighbours of a vertex that are joined in one task.
+PIECE = 4096
 
 
 def _full(scores: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -31,18 +36,41 @@ def _full(scores: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def _side_step(nbr: DataFrame, other_full: DataFrame, deg: DataFrame, decay: float) -> DataFrame:
+def popular_vertices(deg: DataFrame, piece: int) -> DataFrame | None:
+    """``id, pieces`` of the vertices in ``deg`` (``x, d``) with more than ``piece`` neighbours; None without any."""
+    popular = deg.where(F.col("d") > piece).select(F.col("x").alias("id"), F.ceil(F.col("d") / piece).cast("int").alias("pieces"))
+    n = popular.count()
+    return broadcast_if_small(popular, rows=n) if n else None
+
+
+def join_in_pieces(left: DataFrame, right: DataFrame, key: str, popular: DataFrame | None) -> DataFrame:
+    """Inner join on ``key``, with the rows of a popular key spread over ``pieces ** 2`` tasks."""
+    if popular is None:
+        return left.join(right, key)
+    sides = []
+    for df, own, other in ((left, "_i", "_j"), (right, "_j", "_i")):
+        pieces = F.coalesce("pieces", F.lit(1))
+        row = F.xxhash64(*[c for c in df.columns if c != key])
+        sides.append(
+            df.join(popular.withColumnRenamed("id", key), key, "left")
+            .select(*df.columns, F.pmod(row, pieces).cast("int").alias(own), F.explode(F.sequence(F.lit(0), pieces - 1)).alias(other))
+        )
+    return sides[0].join(sides[1], [key, "_i", "_j"]).drop("_i", "_j")
+
+
+def _side_step(nbr: DataFrame, other_full: DataFrame, deg: DataFrame, decay: float, popular: DataFrame | None) -> DataFrame:
     """New ``x < y`` scores of one side from the other side's full scores.
 
-    ``nbr`` is ``x, n`` (``n`` a neighbour on the other side); ``deg`` is ``x, d``.
+    ``nbr`` is ``x, n`` (``n`` a neighbour on the other side); ``deg`` is ``x, d``;
+    ``popular`` holds the other side's vertices with many neighbours.
     """
     half = (
-        nbr.join(other_full.withColumnRenamed("u", "n"), "n")
+        join_in_pieces(nbr, other_full.withColumnRenamed("u", "n"), "n", popular)
         .groupBy("x", "v")
         .agg(F.sum("s").alias("t"))
     )
     pairs = (
-        half.join(nbr.select(F.col("x").alias("y"), F.col("n").alias("v")), "v")
+        join_in_pieces(half, nbr.select(F.col("x").alias("y"), F.col("n").alias("v")), "v", popular)
         .filter(F.col("x") < F.col("y"))
         .groupBy("x", "y")
         .agg(F.sum("t").alias("acc"))
@@ -57,7 +85,7 @@ def _side_step(nbr: DataFrame, other_full: DataFrame, deg: DataFrame, decay: flo
 
 
 def bipartite_simrank(
-    edges: DataFrame, store: StepStore, decay: float = 0.8, iterations: int = 3
+    edges: DataFrame, store: StepStore, decay: float = 0.8, iterations: int = 3, piece: int = PIECE
 ) -> DataFrame:
     """``iteration, side, x, y, score`` for every iteration, sides ``'a'`` and ``'b'``.
 
@@ -68,8 +96,9 @@ def bipartite_simrank(
     e = reused(edges.select("a", "b").distinct())
     na = e.select(F.col("a").alias("x"), F.col("b").alias("n"))
     nb = e.select(F.col("b").alias("x"), F.col("a").alias("n"))
-    deg_a = na.groupBy("x").agg(F.count(F.lit(1)).alias("d"))
-    deg_b = nb.groupBy("x").agg(F.count(F.lit(1)).alias("d"))
+    deg_a = reused(na.groupBy("x").agg(F.count(F.lit(1)).alias("d")))
+    deg_b = reused(nb.groupBy("x").agg(F.count(F.lit(1)).alias("d")))
+    popular_a, popular_b = popular_vertices(deg_a, piece), popular_vertices(deg_b, piece)
     va, vb = deg_a.select(F.col("x").alias("id")), deg_b.select(F.col("x").alias("id"))
     empty = spark.range(0).select(
         F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"), F.lit(0.0).alias("s")
@@ -80,11 +109,13 @@ def bipartite_simrank(
     else:
         sa, sb, start = store.load("a", done), store.load("b", done), done + 1
     for it in range(start, iterations + 1):
-        new_a = _side_step(na, _full(sb, vb), deg_a, decay)
-        new_b = _side_step(nb, _full(sa, va), deg_b, decay)
+        new_a = _side_step(na, _full(sb, vb), deg_a, decay, popular_b)
+        new_b = _side_step(nb, _full(sa, va), deg_b, decay, popular_a)
         sa = store.save("a", it, new_a)
         sb = store.save("b", it, new_b)
         store.finish(it, {"iteration": it})
+    for table in (e, deg_a, deg_b):
+        table.unpersist()
     paths_a = [store._path("a", i) for i in range(1, iterations + 1)]
     paths_b = [store._path("b", i) for i in range(1, iterations + 1)]
     if not paths_a:

@@ -166,3 +166,31 @@ def test_the_recommendation_job_replaces_its_output(spark, sf0001, scratch_dir):
         current = spark.read.parquet(f"{scratch_dir}/ratings")
         assert spark.createDataFrame(got).join(current, ["user_id", "item_id"]).count() == 0
         assert set(got["user_id"]) == {r[0] for r in current.select("user_id").distinct().collect()}
+
+
+def test_copies_of_a_popular_title_share_its_ratings(spark, scratch_dir, monkeypatch):
+    rng = np.random.default_rng(3)
+    p, q = rng.uniform(0.3, 1.5, (900, 3)), rng.uniform(0.3, 1.5, (60, 3))
+    pairs = [(u, 0) for u in range(900)] + [(u, int(i)) for u in range(900) for i in rng.choice(np.arange(1, 60), 2, False)]
+    rows = [(u, i, float(p[u] @ q[i])) for u, i in pairs]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    store = StepStore(spark, f"{scratch_dir}/copies")
+    errors, grid, blocks = [], {0: (3, 0.02)}, 9
+    factors, _ = ops.factorize(ratings, store, grid, epochs=6, blocks=blocks)
+    errors.append(ops.rating_error(ratings, factors, [0])[0])
+
+    popular = [tuple(r) for r in store.load("popular", 0).collect()]
+    assert popular == [("item", 0, 3)]
+    table = store.load("factors", 6).where("side = 'item' AND id = 0").collect()
+    assert len({r.grp for r in table}) == 3 and len({tuple(r.factors) for r in table}) == 1
+    # In every sub-epoch three blocks work on the title.
+    busy = store.load("stripes", 0).where("item_id = 0").groupBy("stripe", "block").count().groupBy("stripe").count().collect()
+    assert [r["count"] for r in busy] == [3] * blocks
+
+    none = ops.popular_ids
+    monkeypatch.setattr(ops, "popular_ids", lambda *a: none(*a).limit(0))
+    factors, _ = ops.factorize(ratings, StepStore(spark, f"{scratch_dir}/one"), grid, epochs=6, blocks=blocks)
+    errors.append(ops.rating_error(ratings, factors, [0])[0])
+    (n, missing, shared), (_, _, single) = errors
+    assert n == len(rows) and missing == 0
+    assert shared <= 1.1 * single, (shared, single)

@@ -60,3 +60,21 @@ def test_summary_has_a_row_for_every_iteration_and_side(spark):
     assert len(rows) == 6 and rows[1, "a"] == (1, 0.8) and rows[3, "b"] == (0, 0.0)
     near = spark.createDataFrame([(1, 2, 0.3), (1, 3, 0.1 + 0.2)], "x long, y long, score double")
     assert [r["other_id"] for r in top_similar(near).where("id = 1").orderBy("rank").collect()] == [2, 3]
+
+
+def test_small_pieces_give_the_same_scores(spark, scratch_dir):
+    from sparkmine.operators.simrank import bipartite_simrank, popular_vertices
+    from sparkmine.runtime import StepStore
+
+    # Group 1000 holds every member, and member 0 is in every group.
+    pairs = {(m, 1000) for m in range(40)} | {(0, 1000 + g) for g in range(12)} | {(m, 1001 + m % 11) for m in range(40)}
+    edges = spark.createDataFrame(sorted(pairs), "a long, b long")
+    scores = []
+    for piece in (4096, 3):
+        found = bipartite_simrank(edges, StepStore(spark, f"{scratch_dir}/{piece}"), piece=piece)
+        scores.append({(r.iteration, r.side, r.x, r.y): r.score for r in found.collect()})
+    assert scores[0].keys() == scores[1].keys() and len(scores[0]) > 1000
+    assert max(abs(s - scores[1][k]) for k, s in scores[0].items()) < 1e-12
+    degrees = edges.groupBy(edges.b.alias("x")).count().withColumnRenamed("count", "d")
+    assert {(r.id, r.pieces) for r in popular_vertices(degrees, 3).where("id = 1000").collect()} == {(1000, 14)}
+    assert popular_vertices(degrees, 40) is None
