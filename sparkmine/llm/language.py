@@ -37,7 +37,8 @@ SCRIPT_RANGES = [
     (0xD7FF, "other"), (0xF900, "han"), (0xFB00, "latin"), (0xFB13, "other"), (0x20000, "han"),
 ]
 SCRIPTS = sorted({name for _, name in SCRIPT_RANGES})
-CODE_POINTS = 0x30000
+# No letter has a code point from here on.
+CODE_POINTS = 0x40000
 BUCKETS = 1 << 16
 # A script counts as a language's own from this share of its letters on.
 SCRIPT_SHARE = 0.02
@@ -50,25 +51,29 @@ SCORED_BYTES, PATH_BYTES = 1 << 20, 6 << 20
 
 @dataclass
 class Letters:
-    """Per code point: its script from 1 on (0: no letter) and its lower case."""
+    """Per code point: its script from 1 on (0: neither letter nor mark), whether it is a mark, and its lower case."""
 
     script: np.ndarray
+    mark: np.ndarray
     lower: np.ndarray
 
 
 def letter_tables() -> Letters:
-    """Tables over all code points below ``CODE_POINTS``; letters beyond count as no letters."""
+    """Tables over all code points below ``CODE_POINTS``."""
     script, lower = np.zeros(CODE_POINTS, np.uint8), np.arange(CODE_POINTS, dtype=np.uint32)
+    mark = np.zeros(CODE_POINTS, bool)
     ends = [lo for lo, _ in SCRIPT_RANGES[1:]] + [CODE_POINTS]
     for (lo, name), hi in zip(SCRIPT_RANGES, ends):
         script[lo:hi] = 1 + SCRIPTS.index(name)
     for i in range(CODE_POINTS):
         c = chr(i)
-        if unicodedata.category(c)[0] not in "LM":
+        kind = unicodedata.category(c)[0]
+        mark[i] = kind == "M"
+        if kind not in "LM":
             script[i] = 0
         elif len(small := c.lower()) == 1:
             lower[i] = ord(small)
-    return Letters(script, lower)
+    return Letters(script, mark, lower)
 
 
 @dataclass
@@ -85,7 +90,7 @@ class LetterRuns:
 
 
 def letter_runs(texts: pa.Array, letters: Letters) -> LetterRuns:
-    """Split a ``large_string`` column without nulls into words of one script."""
+    """Split a ``large_string`` column without nulls into words of one script; marks count only beside a letter."""
     data, bounds = text_bytes(texts)
     starts_char = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
     text_start = starts_char[bounds]
@@ -97,6 +102,9 @@ def letter_runs(texts: pa.Array, letters: Letters) -> LetterRuns:
     change[text_start] = True
     edge = np.flatnonzero(change)
     start, end = edge[:-1], edge[1:]
+    if len(start):
+        only_marks = np.logical_and.reduceat(letters.mark[points], start)
+        script[np.repeat(only_marks, end - start)] = 0
     word = script[start] > 0
     start, end = start[word], end[word]
 
@@ -172,21 +180,23 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     )
 
 
-def word_scores(runs: LetterRuns, model: LanguageModel) -> np.ndarray:
-    """Log likelihood of every word in every language, above that of its best one; languages of other scripts score far below.
+def word_scores(runs: LetterRuns, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Log likelihood of every word in every language, above that of its best one, and the best one's own.
 
-    A word in a script that no language uses scores zero everywhere: it takes the language around it.
+    Languages of other scripts score far below.  A word in a script that no language uses
+    scores zero everywhere: it takes the language around it.
     """
     if not len(runs.start):
-        return np.zeros((0, len(model.languages)), np.float32)
+        return np.zeros((0, len(model.languages)), np.float32), np.zeros(0)
     scores = np.stack(
         [np.add.reduceat(model.log_share[:, i][runs.buckets], runs.first_bucket) for i in range(len(model.languages))], axis=1
     )
-    fits = model.scripts[runs.script]
+    fits, top = model.scripts[runs.script], scores.max(axis=1)
     scores = np.where(fits, scores, -np.inf)
     best = scores.max(axis=1, keepdims=True)
     known = np.isfinite(best)
-    return np.where(known, np.maximum(scores - np.where(known, best, 0), -4 * SWITCH_PENALTY), 0).astype(np.float32)
+    relative = np.where(known, np.maximum(scores - np.where(known, best, 0), -4 * SWITCH_PENALTY), 0)
+    return relative.astype(np.float32), np.where(known[:, 0], best[:, 0], top)
 
 
 def best_path(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
@@ -238,15 +248,18 @@ class Labelled:
     start: np.ndarray  # bounds of every word, in characters of its text
     end: np.ndarray
     letters: np.ndarray  # texts x languages
+    likelihood: np.ndarray  # of every text, each word in the language that fits it best
 
 
 def label_words(batch: pa.RecordBatch, model: LanguageModel, letters: Letters, penalty: float) -> Labelled:
     """Label every word of the ``text`` column of ``batch``."""
-    sizes, scores, starts, ends = [], [], [], []
+    sizes, scores, starts, ends, fits = [], [], [], [], []
     for part in text_slices(batch, "text", SCORED_BYTES):
         runs = letter_runs(part["text"], letters)
         sizes.append(np.bincount(runs.text, minlength=part.num_rows))
-        scores.append(word_scores(runs, model))
+        relative, best = word_scores(runs, model)
+        scores.append(relative)
+        fits.append(np.bincount(runs.text, weights=best, minlength=part.num_rows))
         starts.append((runs.start - runs.text_start[runs.text]).astype(np.int32))
         ends.append((runs.end - runs.text_start[runs.text]).astype(np.int32))
     sizes, start, end = np.concatenate(sizes), np.concatenate(starts), np.concatenate(ends)
@@ -254,7 +267,7 @@ def label_words(batch: pa.RecordBatch, model: LanguageModel, letters: Letters, p
     text = np.repeat(np.arange(len(sizes)), sizes)
     letters_in = np.zeros((len(sizes), len(model.languages)))
     np.add.at(letters_in, (text, label), end - start)
-    return Labelled(text, label, start, end, letters_in)
+    return Labelled(text, label, start, end, letters_in, np.concatenate(fits))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
@@ -301,20 +314,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     return docs.select("doc_id", "text").mapInArrow(rows, schema)
 
 
-def in_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The rows of ``docs`` with a language that holds at least ``min_score`` of their letters; all columns stay.
+def in_known_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """The rows of ``docs`` written in languages of the model, one or several; all columns stay.
 
-    Texts without letters go, and so do patchworks in which no language prevails.
+    A text fits when its letter triples are likelier, each word in the language that suits it best,
+    than triples drawn at random.  Texts in other languages or scripts go, and so do texts without letters.
     """
-    letters = letter_tables()
+    letters, at_random = letter_tables(), -np.log(BUCKETS)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in text_slices(batch, "text", PATH_BYTES):
-                found = label_words(part, model, letters, penalty).letters
-                stays = found.max(axis=1) >= np.maximum(min_score * found.sum(axis=1), 1)
-                yield batch.slice(at, part.num_rows).filter(pa.array(stays))
+                found = label_words(part, model, letters, penalty)
+                n = found.letters.sum(axis=1)
+                yield batch.slice(at, part.num_rows).filter(pa.array((n > 0) & (found.likelihood > at_random * n)))
                 at += part.num_rows
 
     return docs.mapInArrow(rows, docs.schema) if model.languages else docs.limit(0)

@@ -45,3 +45,46 @@ def test_corpus_leaks_match_a_plain_search(spark, sf001):
     want = {(d["doc_id"], i) for d in docs.select("doc_id", "text").collect() for i, t in items if t in d["text"]}
     got = {(r["doc_id"], r["item_id"]) for r in dc.find_leaks(docs, bench).collect()}
     assert want and got == want
+
+
+def test_short_masks_survive_replaced_words():
+    for n in range(5, 11):
+        for gone in itertools.combinations(range(n), n - -(-4 * n // 5)):
+            assert any(not {i + o for o in m} & set(gone) for m in dc.SHORT_MASKS for i in range(n - m[-1])), (n, gone)
+
+
+def test_leaks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(dc, "CHUNK_WORDS", 13)
+    rng = random.Random(8)
+    items = {n: words(rng, n) for n in (3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 14, 15, 22)}
+    docs = {}
+    for i in range(260):
+        item = list(rng.choice(list(items.values())))
+        for place in rng.sample(range(len(item)), min(len(item), rng.choice([0, 0, 1, 2, 3, 4]))):
+            item[place] = "other"
+        docs[i] = words(rng, rng.randrange(0, 40)) + item + words(rng, rng.randrange(0, 40))
+
+    def leaked(doc, item):
+        width = min(15, len(item))
+        for first in range(-len(item), len(doc)):
+            same = [0 <= first + i < len(doc) and doc[first + i] == w for i, w in enumerate(item)]
+            if any(5 * sum(same[i : i + width]) >= 4 * width for i in range(len(item) - width + 1)):
+                return True
+        return False
+
+    want = {(d, n) for d, doc in docs.items() for n, item in items.items() if leaked(doc, item)}
+    df = literal_table(spark, [(i, " ".join(d)) for i, d in docs.items()], "doc_id long, text string")
+    bench = literal_table(spark, [(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    for rows in (dc.BROADCAST_MAX_ROWS, 200):  # at once, and in parts
+        monkeypatch.setattr(dc, "BROADCAST_MAX_ROWS", rows)
+        assert {(r.doc_id, r.item_id) for r in dc.find_leaks(df, bench).collect()} == want
+    assert len(want) > 100
+
+
+def test_one_word_repeated_many_times(spark):
+    rng = random.Random(1)
+    item = words(rng, 5) + ["ha"] * 12 + words(rng, 5)
+    rows = [(1, "ha " * 60_000), (2, "ha " * 500 + " ".join(item)), (3, "what is the capital of france " * 2)]
+    bench = literal_table(spark, [(None, " ".join(item)), (5, "What is the capital of France?")], "item_id long, text string")
+    found = dc.find_leaks(literal_table(spark, rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, None), (2, None), (3, 5)}

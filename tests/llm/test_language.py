@@ -44,3 +44,22 @@ def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     right = found.join(truth, "doc_id").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("double"))).first()[0]
     assert right > 0.98
+
+
+def test_marks_alone_are_no_letters_and_all_planes_count(spark):
+    model = language.train_language_model(literal_table(spark, [("the of and \U00030000\U00030001", "en")], "text string, lang string"))
+    texts = ["\u2764\ufe0f", "\u0301 \u0301", "e\u0301te\u0301", "\U00030000\U00030005", "\U0002f800"]
+    rows = literal_table(spark, list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(rows, model).collect()}
+    assert got == {0: ("und", 0.0), 1: ("und", 0.0), 2: ("en", 1.0), 3: ("en", 1.0), 4: ("en", 1.0)}
+
+
+def test_texts_in_several_known_languages_stay(spark):
+    rng = random.Random(2)
+    vocab = {"aa": "the of and with this that which from".split(), "bb": "der und nicht über schön zwischen".split(), "cc": "это также потому который".split()}
+    say = lambda lang, n: " ".join(rng.choices(vocab[lang], k=n))
+    model = language.train_language_model(literal_table(spark, [(say(lang, 300), lang) for lang in vocab], "text string, lang string"))
+    noise = " ".join("".join(rng.choices("qxzjkvwypfg", k=6)) for _ in range(60))
+    texts = [" ".join(say(lang, 30) for lang in vocab), say("bb", 4), "日本語の文章です", noise, "12 -- 34", None, say("aa", 30) + " 日本語"]
+    rows = literal_table(spark, list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in language.in_known_languages(rows, model).collect()} == {0, 1, 6}
