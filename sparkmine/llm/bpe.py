@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkmine.llm.common import text_slices
+from sparkmine.llm.common import Rows, text_slices, tidy
 from sparkmine.runtime import ship_by_value
 
 ship_by_value(__name__)
@@ -33,7 +33,7 @@ NO_PAIR = np.int32(2**31 - 1)
 # Longest piece, in bytes, that is merged by scanning its rank row.
 SHORT_PIECE = 48
 # Text split into pieces at once, in bytes.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -197,9 +197,6 @@ def encode_texts(texts: list[str], vocab: Vocabulary) -> tuple[np.ndarray, np.nd
     return gather(tokens, bounds, codes), sizes[ends]
 
 
-Rows = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
-
 def _encode(vocab: Vocabulary) -> Rows:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text", ENCODED_BYTES)):
@@ -238,7 +235,7 @@ def encode_documents(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     texts have no tokens; repeated rows and null ids stay as they are; other
     columns are ignored.
     """
-    return docs.select("doc_id", "text").mapInArrow(_encode(vocab), f"doc_id {_id_type(docs)}, token_ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(tidy(_encode(vocab)), f"doc_id {_id_type(docs)}, token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -248,7 +245,7 @@ def decode_documents(encoded: DataFrame, vocab: Vocabulary) -> DataFrame:
     vocabulary raise an error; null lists give null.
     """
     schema = f"doc_id {_id_type(encoded)}, token_ids array<int>, text string"
-    return encoded.select("doc_id", "token_ids").mapInArrow(_decode(vocab), schema)
+    return encoded.select("doc_id", "token_ids").mapInArrow(tidy(_decode(vocab)), schema)
 
 
 def encode_and_decode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -257,4 +254,4 @@ def encode_and_decode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _decode(vocab)(_encode(vocab)(batches))
 
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {_id_type(docs)}, token_ids array<int>, text string")
+    return docs.select("doc_id", "text").mapInArrow(tidy(rows), f"doc_id {_id_type(docs)}, token_ids array<int>, text string")

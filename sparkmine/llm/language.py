@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.common import text_slices
+from sparkmine.llm.common import text_slices, tidy
 from sparkmine.llm.words import text_bytes
 from sparkmine.runtime import ship_by_value
 
@@ -166,7 +166,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
     rows = (
         labelled.select("text", "lang").dropna()
-        .mapInArrow(counts, "lang string, bucket int, n long")
+        .mapInArrow(tidy(counts), "lang string, bucket int, n long")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(rows["lang"].unique())
@@ -311,7 +311,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
             "doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
             F.array().cast("array<struct<lang:string,start:int,end:int>>").alias("spans"),
         )
-    return docs.select("doc_id", "text").mapInArrow(rows, schema)
+    return docs.select("doc_id", "text").mapInArrow(tidy(rows), schema)
 
 
 def in_known_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
@@ -331,4 +331,4 @@ def in_known_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
                 yield batch.slice(at, part.num_rows).filter(pa.array((n > 0) & (found.likelihood > at_random * n)))
                 at += part.num_rows
 
-    return docs.mapInArrow(rows, docs.schema) if model.languages else docs.limit(0)
+    return docs.mapInArrow(tidy(rows), docs.schema) if model.languages else docs.limit(0)

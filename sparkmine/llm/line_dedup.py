@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.common import SLICE_BYTES, free_name, text_key, text_slices
+from sparkmine.llm.common import SLICE_BYTES, free_name, text_key, text_slices, tidy
 from sparkmine.runtime import checkpointed, ship_by_value
 
 ship_by_value(__name__)
@@ -139,7 +139,7 @@ def repeated_passages(keyed: DataFrame, key: str) -> DataFrame:
     place = ["doc_key", "first_line", "end_line"]
     texts = keyed.where(F.length("text") > 0).select(F.col(key).alias("doc_key"), "text")
     passages = checkpointed(
-        texts.mapInArrow(_passage_rows, "doc_key long, first_line int, end_line int, hash long").distinct()
+        texts.mapInArrow(tidy(_passage_rows), "doc_key long, first_line int, end_line int, hash long").distinct()
     )
     first = passages.groupBy("hash").agg(
         F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("copies")
@@ -152,7 +152,7 @@ def repeated_passages(keyed: DataFrame, key: str) -> DataFrame:
     )
     # All columns pass through here, so that Spark can use the same shuffle of the documents for their final join.
     bodies = keyed.join(wanted, key).mapInArrow(
-        _passage_texts(key, listed), "doc_key long, first_line int, end_line int, body binary"
+        tidy(_passage_texts(key, listed)), "doc_key long, first_line int, end_line int, body binary"
     )
     copies = repeats.join(bodies.dropDuplicates(place), place)
     is_first = F.col("first") == F.struct(*place)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.common import free_name, text_key, text_slices
+from sparkmine.llm.common import free_name, text_key, text_slices, tidy
 from sparkmine.llm.links import Forest, components
 from sparkmine.runtime import checkpointed, ship_by_value
 
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", text_key().alias("doc_key"), "text")
-    return keyed.mapInArrow(rows, f"doc_id {kind}, doc_key long, bits long")
+    return keyed.mapInArrow(tidy(rows), f"doc_id {kind}, doc_key long, bits long")
 
 
 def trie_links(group: np.ndarray, bits: np.ndarray, side: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +205,7 @@ def near_fingerprints(entries: DataFrame, distance: int, trie_rows: int = TRIE_R
         F.when(F.col("node") == F.col("other"), 0).when(F.col("node") < F.col("other"), 1).otherwise(2).cast("int").alias("side"),
         "bits", "id",
     )
-    return dealt.repartition("trie").sortWithinPartitions("trie").mapInArrow(_join_tries(distance), "a long, b long")
+    return dealt.repartition("trie").sortWithinPartitions("trie").mapInArrow(tidy(_join_tries(distance)), "a long, b long")
 
 
 def near_duplicate_texts(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
