@@ -34,8 +34,12 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def hashed_words(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
 def seed(mask: tuple[int, ...], at: Column) -> Column:
-    """Hash of the words that ``mask`` looks at from place ``at`` of column ``words``; none count after the end."""
+    """Hash of the hashed words that ``mask`` looks at from place ``at`` of column ``words``; none count after the end."""
     return F.xxhash64(F.lit(",".join(map(str, mask))), *[F.get("words", at + o) for o in mask])
 
 
@@ -51,7 +55,7 @@ def item_seeds(items: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<seed:bigint,item_at:int>>")
     found = [places(m, SPAN) for m in MASKS]
     found += [F.when(size.between(max(m[-1] + 1, SHORT_ITEM[0]), SHORT_ITEM[-1]), places(m, m[-1] + 1)).otherwise(none) for m in SHORT_MASKS]
-    return items.select("item_key", F.inline(F.concat(*found)))
+    return items.select("item_key", hashed_words(F.col("words")).alias("words")).select("item_key", F.inline(F.concat(*found)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 15, min_similarity: float = 0.8) -> DataFrame:
@@ -81,15 +85,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 15, min_s
         "doc_id", "doc_key", "chunk", begin.alias("begin"), F.least(F.size("all"), F.col("chunk") + step).alias("end"),
         F.array_join(F.slice("all", begin + 1, F.col("chunk") - begin + step + longest), " ").alias("text"),
     )
-    chunks = chunks.repartition("doc_key", "chunk").withColumn("words", F.split("text", " ")).drop("text")
-    places = chunks.withColumn("at", F.explode(F.sequence("chunk", F.col("end") - 1)))
-    hashed = places.withColumn("seed", F.explode(F.array(*[seed(m, F.col("at") - F.col("begin")) for m in masks])))
+    chunks = chunks.repartition("doc_key", "chunk")
+    places = chunks.withColumn("words", hashed_words(F.split("text", " "))).select(
+        "doc_key", "chunk", "begin", "words", F.explode(F.sequence("chunk", F.col("end") - 1)).alias("at")
+    )
+    hashed = places.select("doc_key", "chunk", "at", F.explode(F.array(*[seed(m, F.col("at") - F.col("begin")) for m in masks])).alias("seed"))
 
     parts = max(1, -(-(len(MASKS) + len(SHORT_MASKS)) * n_words // BROADCAST_MAX_ROWS))
     found = []
     for part in range(parts):
         some = items.where(F.pmod("item_key", F.lit(parts)) == part)
-        hits = hashed.join(F.broadcast(item_seeds(some)), "seed").withColumn("first_word", F.col("at") - F.col("item_at"))
+        hits = hashed.join(F.broadcast(item_seeds(some)), "seed")
+        hits = hits.select("doc_key", "chunk", "item_key", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
+        # The chunks lie where their hits are, so this join moves hits only.
+        hits = chunks.join(hits, ["doc_key", "chunk"]).withColumn("words", F.split("text", " "))
         found.append(hits.join(F.broadcast(some.withColumnRenamed("words", "item")), "item_key"))
     first = F.col("first_word") - F.col("begin")
     aligned = reduce(DataFrame.unionByName, found).select(
