@@ -80,27 +80,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 15, min_s
 
     words = docs.select("doc_id", text_key().alias("doc_key"), text_words(F.col("text")).alias("all")).where(F.size("all") > 0)
     step = max(CHUNK_WORDS, longest)
-    begin = F.greatest(F.col("chunk") - longest, F.lit(0))
+    begin = F.greatest(F.col("chunk") - longest, F.lit(0))  # where the text of a chunk begins
     chunks = words.select("doc_id", "doc_key", "all", F.explode(F.sequence(F.lit(0), F.size("all") - 1, F.lit(step))).alias("chunk")).select(
-        "doc_id", "doc_key", "chunk", begin.alias("begin"), F.least(F.size("all"), F.col("chunk") + step).alias("end"),
+        "doc_id", "doc_key", "chunk",
         F.array_join(F.slice("all", begin + 1, F.col("chunk") - begin + step + longest), " ").alias("text"),
     )
     chunks = chunks.repartition("doc_key", "chunk")
     places = chunks.withColumn("words", hashed_words(F.split("text", " "))).select(
-        "doc_key", "chunk", "begin", "words", F.explode(F.sequence("chunk", F.col("end") - 1)).alias("at")
+        "doc_id", "doc_key", "chunk", "words",
+        F.explode(F.sequence("chunk", F.least(F.col("chunk") + step, begin + F.size("words")) - 1)).alias("at"),
+    )
+    hashed = places.select(
+        F.col("doc_id").alias("owner"), "doc_key", "chunk", "at",
+        F.explode(F.array(*[seed(m, F.col("at") - begin) for m in masks])).alias("seed"),
     )
-    hashed = places.select("doc_key", "chunk", "at", F.explode(F.array(*[seed(m, F.col("at") - F.col("begin")) for m in masks])).alias("seed"))
 
     parts = max(1, -(-(len(MASKS) + len(SHORT_MASKS)) * n_words // BROADCAST_MAX_ROWS))
     found = []
     for part in range(parts):
         some = items.where(F.pmod("item_key", F.lit(parts)) == part)
         hits = hashed.join(F.broadcast(item_seeds(some)), "seed")
-        hits = hits.select("doc_key", "chunk", "item_key", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
-        # The chunks lie where their hits are, so this join moves hits only.
-        hits = chunks.join(hits, ["doc_key", "chunk"]).withColumn("words", F.split("text", " "))
+        hits = hits.select("owner", "doc_key", "chunk", "item_key", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
+        # The same columns of the chunks are read as above, so Spark shuffles them only once.
+        hits = chunks.join(hits, ["doc_key", "chunk"]).where(F.col("owner").eqNullSafe(F.col("doc_id"))).withColumn("words", F.split("text", " "))
         found.append(hits.join(F.broadcast(some.withColumnRenamed("words", "item")), "item_key"))
-    first = F.col("first_word") - F.col("begin")
+    first = F.col("first_word") - begin
     aligned = reduce(DataFrame.unionByName, found).select(
         "doc_id", "doc_key", "item_id", "first_word", F.size("item").alias("item_words"),
         F.transform("item", lambda w, i: F.coalesce((F.get("words", first + i) == w).cast("int"), F.lit(0))).alias("same"),
