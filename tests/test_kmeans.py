@@ -123,3 +123,22 @@ def test_silhouettes_of_both_seed_sets(spark, sf001):
         history = kmeans.kmeans_cluster_history(spark, sf001, name).filter("iteration = 19").collect()
         assert {(r["cluster"], r["size"]) for r in rows if r["centroid_set"] == name} == {(r["cluster"], r["size"]) for r in history}
     assert all(-1 <= r["silhouette"] <= 1 for r in rows)
+
+
+def test_centroids_match_numpy(spark, sf0001):
+    rows = duck_query(sf0001, "select distinct on (point_id) point_id, features from points order by point_id").features
+    x = np.array([f for f in rows if f is not None and len(f) == 8 and np.isfinite(np.array(f, float)).all()], float)
+    seeds = duck_query(sf0001, "select cluster, center from start_centroids where centroid_set = 'random' order by cluster")
+    centers = {int(c): np.array(v, float) for c, v in zip(seeds.cluster, seeds.center)}
+    wanted = []
+    for _ in range(20):
+        ids = sorted(centers)
+        far = np.stack([((x - centers[c]) ** 2).sum(1) for c in ids], axis=1)
+        nearest = np.array(ids)[far.argmin(1)]
+        centers = {c: x[nearest == c].mean(0) for c in ids if (nearest == c).any()}
+        wanted.append({c: (v, int((nearest == c).sum())) for c, v in centers.items()})
+    for job, want in ((kmeans.update_centroids, wanted[0]), (kmeans.kmeans_final_centroids, wanted[-1])):
+        got = {r["cluster"]: (r["center"], r["size"]) for r in job(spark, sf0001).collect()}
+        assert got.keys() == want.keys()
+        for c, (center, size) in want.items():
+            assert got[c][1] == size and np.allclose(got[c][0], center, rtol=1e-9, atol=1e-9)

@@ -75,3 +75,31 @@ def test_gradient_matches_numpy(spark):
     m = y * (x @ np.array(model.w) + model.b)
     assert np.allclose(gw, np.array(model.w) - 10.0 * (y[m < 1, None] * x[m < 1]).sum(0))
     assert abs(gb - (-10.0 * y[m < 1].sum())) < 1e-12
+
+
+def _test_error(x, y, w, b):
+    """Share of rows on the wrong side; a margin of zero is right."""
+    return float((y * (x @ w + b) < 0).mean())
+
+
+def test_minibatch_job_writes_what_it_returns(spark, sf0001, scratch_dir):
+    row = svm.run_svm_minibatch(spark.read.parquet(f"{sf0001}/examples.parquet"), scratch_dir).first().asDict()
+    model = spark.read.parquet(f"{scratch_dir}/model").first().asDict()
+    history = spark.read.parquet(f"{scratch_dir}/history").toPandas()
+    quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
+    table = svm.example_table(spark, sf0001)
+    raw = spark.read.parquet(f"{sf0001}/examples.parquet")
+    assert table.count() + quarantine.count() == raw.dropDuplicates(["example_id"]).count()
+    x, y = _numpy_train(table.where("split = 'test'").toPandas())
+    assert row["error_rate"] == pytest.approx(_test_error(x, y, np.array(model["w"]), model["b"]))
+    assert row["error_rate"] < (y < 0).mean() + 0.02 and len(history) >= 1
+
+
+def test_penalty_sweep_matches_single_runs(spark, sf0001):
+    table = svm.example_table(spark, sf0001)
+    x, y = _numpy_train(table.where("split = 'test'").toPandas())
+    got = {r["c"]: (r["n_test"], r["error_rate"]) for r in svm.svm_c_sweep(spark, sf0001).collect()}
+    assert len(got) == 8 and {n for n, _ in got.values()} == {len(y)}
+    c = min(got)
+    fit = ops.svm_local_descent(table.where("split = 'train'"), [float(c)], batch_size=1, eta=1e-4, eps=0.001)[float(c)]
+    assert got[c][1] == pytest.approx(_test_error(x, y, np.array(fit.model.w), fit.model.b))
