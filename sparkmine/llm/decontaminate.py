@@ -97,7 +97,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 15, min_s
         some = items.where(F.pmod("item_key", F.lit(parts)) == part)
         hits = hashed.join(F.broadcast(item_seeds(some)), "seed")
         hits = hits.select("doc_key", "chunk", "item_key", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
-        # The chunks lie where their hits are, so this join moves hits only.
+        # Words are joined again for hits only: the chunks are dealt out twice, but no row carries words while seeds are looked up.
         hits = chunks.join(hits, ["doc_key", "chunk"]).withColumn("words", F.split("text", " "))
         found.append(hits.join(F.broadcast(some.withColumnRenamed("words", "item")), "item_key"))
     first = F.col("first_word") - F.col("begin")
