@@ -10,6 +10,7 @@ from sparkmine.functions.columns import (
     sq_dist_to,
     tokens,
     uniform,
+    uniform_sql,
     utc_day,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "sq_dist_to",
     "tokens",
     "uniform",
+    "uniform_sql",
     "utc_day",
 ]

@@ -135,6 +135,11 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
 
 
+def uniform_sql(seed: int, *keys: str) -> str:
+    """The draw of :func:`uniform` as SQL text, for plans with very many draws."""
+    return f"(shiftrightunsigned(xxhash64({int(seed)}, {', '.join(keys)}), 11) / {float(_TWO_POW_53)!r}D)"
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

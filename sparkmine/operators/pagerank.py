@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from sparkmine.functions import uniform
+from sparkmine.functions import uniform_sql
 from sparkmine.runtime import (
     BROADCAST_MAX_ROWS,
     StepStore,
@@ -196,7 +196,7 @@ def move_table(edges: DataFrame) -> tuple[DataFrame, int, int]:
 # Walkers of one row that draw their next move at once.
 PACKET = 4096
 # Steps taken by one job.
-STEPS_PER_JOB = 8
+STEPS_PER_JOB = 5
 
 
 def take_step(walkers: DataFrame, moves: DataFrame, walks: int, links: int, pages: int, teleport: float, seed: int) -> DataFrame:
@@ -208,30 +208,24 @@ def take_step(walkers: DataFrame, moves: DataFrame, walks: int, links: int, page
     each walker has its own and a rerun repeats them.  Only counts per move are shuffled, summed
     before that: a page that draws many walkers costs one row per link.
     """
-    end = [reduce(Column.__add__, [F.col(f"n{k}") for k in range(r + 1)]) for r in range(walks)]
-    before = [(F.col(f"v{r}") + F.col(f"n{r}")).alias(f"v{r}") for r in range(walks)]
-    long = [F.lit(i).cast("long") for i in (-1, 0, PACKET)]
-    # Packet -1 is the row itself, which keeps the counts so far.
-    packets = F.when(end[-1] > 0, F.concat(F.array(long[0]), F.sequence(long[1], end[-1] - 1, long[2]))).otherwise(F.array(long[0]))
-    rows = walkers.select(
-        "move", "first", "outdeg", "step", *before, *[c.alias(f"end{r}") for r, c in enumerate(end)], F.explode(packets).alias("packet")
-    )
-    last = F.when(F.col("packet") < 0, F.col("packet")).otherwise(F.least(F.col("packet") + PACKET, F.col(f"end{walks - 1}")) - 1)
-    rows = rows.withColumn("walker", F.explode(F.sequence("packet", last)))
-
-    def draw(i: int) -> Column:
-        return uniform(seed, "move", "walker", "step", F.lit(i))
-
-    stays = F.col("walker") < 0
-    along = F.when(F.col("outdeg") > 0, F.col("first") + F.floor(draw(1) * F.col("outdeg"))).otherwise(links + F.floor(draw(1) * pages))
-    walk = reduce(Column.__add__, [(F.col("walker") >= F.col(f"end{r}")).cast("int") for r in range(walks)])
-    gone = rows.where(stays | (draw(0) >= teleport)).select(
-        F.when(stays, F.col("move")).otherwise(along.cast("long")).alias("move"), "step",
-        F.when(~stays, walk).alias("r"), *[F.when(stays, F.col(f"v{r}")).alias(f"v{r}") for r in range(walks)],
+    each = range(walks)
+    end = [" + ".join(f"n{k}" for k in range(r + 1)) for r in each]
+    # Packet -1 is the row itself, which keeps the counts so far.  SQL text, as chained steps of column objects are slow to build.
+    rows = walkers.selectExpr(
+        "move", "first", "outdeg", "step", *[f"v{r} + n{r} AS v{r}" for r in each], *[f"{end[r]} AS end{r}" for r in each],
+        f"explode(IF({end[-1]} > 0, concat(array(-1L), sequence(0L, {end[-1]} - 1, {PACKET}L)), array(-1L))) AS packet",
+    ).selectExpr("*", f"explode(sequence(packet, IF(packet < 0, packet, least(packet + {PACKET}, end{walks - 1}) - 1))) AS walker")
+
+    stops, where = (uniform_sql(seed, "move", "walker", "step", str(i)) for i in range(2))
+    along = f"CAST(IF(outdeg > 0, first + floor({where} * outdeg), {links} + floor({where} * {pages})) AS LONG)"
+    walk = " + ".join(f"CAST(walker >= end{r} AS INT)" for r in each)
+    gone = rows.where(f"walker < 0 OR {stops} >= {float(teleport)!r}D").selectExpr(
+        f"IF(walker < 0, move, {along}) AS move", "step", f"IF(walker < 0, NULL, {walk}) AS r",
+        *[f"IF(walker < 0, v{r}, NULL) AS v{r}" for r in each],
     )
     counted = gone.groupBy("move").agg(
-        (F.max("step") + 1).alias("step"), *[F.count(F.when(F.col("r") == r, 1)).alias(f"n{r}") for r in range(walks)],
-        *[F.coalesce(F.sum(f"v{r}"), long[1]).alias(f"v{r}") for r in range(walks)],
+        F.expr("max(step) + 1 AS step"), *[F.expr(f"count_if(r = {r}) AS n{r}") for r in each],
+        *[F.expr(f"coalesce(sum(v{r}), 0L) AS v{r}") for r in each],
     )
     return counted.join(moves, "move").select(walkers.columns)
 
