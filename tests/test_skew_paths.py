@@ -3,6 +3,7 @@
 import duckdb
 
 from sparkmine.operators import density as dens
+from sparkmine.operators import itemsets
 from sparkmine.operators.pairs import co_member_pairs
 from sparkmine.runtime import StepStore
 from sparkmine.streaming import jobs
@@ -19,6 +20,21 @@ def test_hot_groups_are_split_without_changing_pairs(spark):
     assert len(got) == 40 * 39 + 3 * 2
 
 
+def test_huge_baskets_are_paired_in_blocks(spark, monkeypatch):
+    rows = [(1, list(range(23))), (2, [5, 6, 7]), (3, [9]), (4, []), (5, list(range(2, 10))), (6, list(range(4)))]
+    df = spark.createDataFrame(rows, "basket_id long, items array<int>")
+    items = spark.createDataFrame([(i,) for i in range(23) if i != 7], "item int")
+    want = sorted((b, x, y) for b, held in rows for x in held for y in held if x < y and 7 not in (x, y))
+    pairs, triples = [], []
+    for block in (4096, 4, 1):
+        monkeypatch.setattr(itemsets, "PAIR_BLOCK", block)
+        assert sorted(map(tuple, itemsets.frequent_basket_pairs(df, items, "basket_id").collect())) == want
+        pairs.append(sorted(map(tuple, itemsets.frequent_pairs(df, 1).collect())))
+        triples.append(sorted(map(tuple, itemsets.frequent_triples(df, 1).collect())))
+    assert pairs[0] == pairs[1] == pairs[2] and len(pairs[0]) > 28
+    assert triples[0] == triples[1] == triples[2] and triples[0]
+
+
 def test_peeling_without_broadcast_matches(spark, scratch_dir, monkeypatch):
     edges = [(a, b) for a in range(6) for b in range(a + 1, 6)] + [(6, 7), (7, 8), (0, 9), (9, 9)]
     df = spark.createDataFrame(edges, "lo long, hi long")
