@@ -121,7 +121,7 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     occurrences, first_line``; ``scope`` is ``document`` when the whole text is
     the licence (``first_line`` 0), else ``paragraph`` for several lines between blank
     ones or ``line``, with the first matching line, counted from 1.  Null and empty texts match nothing; rows with equal ids count
-    as one document; other columns of ``docs`` are ignored.  ``known`` adds or
+    as one document, and so do rows without an id when their texts are equal; other columns of ``docs`` are ignored.  ``known`` adds or
     replaces licences (``license_id, text``); equal texts under several ids all match.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
@@ -130,7 +130,8 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     digests = digests.select("license_id", whole_text("lines").alias("part")).where("part != ''")
     digests = digests.select("license_id", F.sha2("part", 256).alias("digest")).distinct()
 
-    texts = with_canonical_lines(docs.select("doc_id", "text").where(F.col("text").isNotNull()), "text", "lines", openings)
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed")
+    texts = with_canonical_lines(docs.select("doc_id", unnamed, "text").where(F.col("text").isNotNull()), "text", "lines", openings)
 
     def part(scope: str, line: Column, text: Column) -> Column:
         return F.struct(F.lit(scope).alias("scope"), line.alias("line"), text.alias("part"))
@@ -139,11 +140,11 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     each = F.transform("lines", lambda x, i: part("line", i + 1, x))
     none = F.filter(whole, lambda p: F.lit(False))
     parts = texts.select(
-        "doc_id", F.inline(F.when(F.size("lines") > 1, F.concat(whole, F.coalesce(paragraphs("lines"), none), each)).otherwise(whole))
+        "doc_id", "unnamed", F.inline(F.when(F.size("lines") > 1, F.concat(whole, F.coalesce(paragraphs("lines"), none), each)).otherwise(whole))
     )
-    hits = parts.where("part != ''").select("doc_id", "scope", "line", F.sha2("part", 256).alias("digest")).join(
+    hits = parts.where("part != ''").select("doc_id", "unnamed", "scope", "line", F.sha2("part", 256).alias("digest")).join(
         broadcast_if_small(digests), "digest"
     )
-    return hits.groupBy("doc_id", "license_id", "scope").agg(
+    return hits.groupBy("doc_id", "unnamed", "license_id", "scope").agg(
         F.count(F.lit(1)).alias("occurrences"), F.min("line").alias("first_line")
-    )
+    ).drop("unnamed")

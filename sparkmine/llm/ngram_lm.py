@@ -250,21 +250,22 @@ class ModelArrays:
             if not info.size:
                 self.mapped[key] = np.zeros(0, kind)
             else:
-                self.mapped[key] = np.memmap(self._local(info), kind, "r")
+                self.mapped[key] = self._map(info, kind)
         return self.mapped[key]
 
-    def _local(self, info) -> str:
-        """The file's path where the folder is mounted; else a copy in the task's own temporary folder."""
+    def _map(self, info, kind) -> np.ndarray:
+        """Map a file of a mounted folder; any other is copied into an unnamed file, which goes with its mapping."""
         import shutil
         import tempfile
 
         from pyarrow import fs
 
         if isinstance(self.files, fs.LocalFileSystem):
-            return info.path
-        with self.files.open_input_stream(info.path) as source, tempfile.NamedTemporaryFile(delete=False) as copy:
+            return np.memmap(info.path, kind, "r")
+        with self.files.open_input_stream(info.path) as source, tempfile.TemporaryFile() as copy:
             shutil.copyfileobj(source, copy)
-        return copy.name
+            copy.flush()
+            return np.memmap(copy, kind, "r")
 
     def look_up(self, keys: np.ndarray, part_shift: int, name: str, values: str | None, width: int = 1) -> np.ndarray:
         """Values stored with each of the sorted ``keys``, zeros where a key is missing; ones if there are no values."""

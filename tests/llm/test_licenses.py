@@ -91,6 +91,15 @@ def test_own_licences_replace_the_known_ones(spark):
     assert found(docs, known=known) == {(1, "A", "document", 1, 0), (1, "B", "document", 1, 0)}
 
 
+def test_documents_without_an_id_stay_apart(spark):
+    known = literal_table(spark, [("A", "Use it.")], "license_id string, text string")
+    texts = ["use it", "Use it!", "Use it!", "More.\nUse it.\nUse it."]
+    docs = literal_table(spark, [(None, t) for t in texts] + [(1, "use it"), (1, "Use it!")], "doc_id long, text string")
+    got = licenses.find_licenses(docs, known).select("doc_id", "scope", "occurrences", "first_line").collect()
+    rows = sorted(map(tuple, got), key=str)
+    assert rows == [(1, "document", 2, 0), (None, "document", 1, 0), (None, "document", 2, 0), (None, "line", 2, 2)]
+
+
 def test_notices_of_the_corpus_match_a_plain_search(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     want = {r["doc_id"] for r in docs.select("doc_id", "text").collect() if "Released under the MIT License." in r["text"].split("\n")}

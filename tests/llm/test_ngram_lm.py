@@ -1,8 +1,11 @@
 import math
 import random
 import re
+import tempfile
 from collections import Counter
 
+import numpy as np
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from sparkmine.llm import jobs, ngram_lm
@@ -72,6 +75,19 @@ def test_scores_match_the_definition_and_sum_to_one(spark, scratch_dir):
     assert ngram_lm.score_texts(df.limit(0), model).count() == 0
 
 
+def test_parts_outside_mounted_folders_leave_no_files(tmp_path, monkeypatch):
+    store, scratch = tmp_path / "store", tmp_path / "scratch"
+    store.mkdir()
+    scratch.mkdir()
+    monkeypatch.setattr(tempfile, "tempdir", str(scratch))
+    np.arange(5).tofile(store / "0003.word")
+    arrays = ngram_lm.ModelArrays(str(store))
+    # A file system that stands for a remote one, as it isn't the local one itself.
+    arrays.files, arrays.root = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "store"
+    assert arrays.array(3, "word").tolist() == [0, 1, 2, 3, 4]
+    assert not list(scratch.iterdir())
+
+
 def test_untrained_model_scores(spark, scratch_dir):
     none = literal_table(spark, [], "text string")
     model = ngram_lm.train_ngram_model(none, f"{scratch_dir}/none")
