@@ -194,3 +194,28 @@ def test_copies_of_a_popular_title_share_its_ratings(spark, scratch_dir, monkeyp
     (n, missing, shared), (_, _, single) = errors
     assert n == len(rows) and missing == 0
     assert shared <= 1.1 * single, (shared, single)
+
+
+def test_epochs_leave_no_checkpoints_behind(spark, scratch_dir, monkeypatch):
+    ratings = spark.createDataFrame([(u, u + 100, float(u % 5 + 1)) for u in range(40)], "user_id long, item_id long, rating double")
+    made, real, blocks = [], ops.checkpointed, ops.CHAINED + 1
+    monkeypatch.setattr(ops, "checkpointed", lambda df: made.append(1) or real(df))
+    store = StepStore(spark, scratch_dir)
+    ops.factorize(ratings, store, {0: (3, 0.2)}, epochs=2, blocks=blocks)
+    assert len(made) == blocks  # one per stripe, none per epoch
+    assert store.saved_steps("visited") == [] and store.saved_steps("factors") == [2]
+
+
+def test_long_chains_of_visits_are_dealt_to_lanes(monkeypatch):
+    # Made-up ratings: every user rates title 0, which has the true vector (1, 2).
+    rng = np.random.default_rng(5)
+    truth = rng.uniform(0.5, 1.5, (3000, 2))
+    p, q, users = truth.copy(), np.full((2, 1, 2), 0.5), np.arange(3000)
+    chains, real = [], ops.descend
+    monkeypatch.setattr(ops, "descend", lambda *a: chains.append(np.bincount(a[3]).max()) or real(*a))
+    p = p[:, None, :]
+    ops.descend_in_lanes(p, q, users, np.zeros(3000, int), truth @ [1.0, 2.0], 0.03, [0.0], visits=500)
+    assert chains == [500]
+    error = (p[:, 0] * q[0, 0]).sum(axis=1) - truth @ [1.0, 2.0]
+    assert (error**2).mean() < 0.1 * ((truth @ [1.0, 2.0] - truth.sum(axis=1) * 0.5) ** 2).mean()
+    assert (q[1] == 0.5).all()
