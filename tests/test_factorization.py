@@ -219,3 +219,11 @@ def test_long_chains_of_visits_are_dealt_to_lanes(monkeypatch):
     error = (p[:, 0] * q[0, 0]).sum(axis=1) - truth @ [1.0, 2.0]
     assert (error**2).mean() < 0.1 * ((truth @ [1.0, 2.0] - truth.sum(axis=1) * 0.5) ** 2).mean()
     assert (q[1] == 0.5).all()
+
+
+def test_rating_dimensions_count_every_id_once(spark, scratch_dir):
+    rows = [(1, 10, 4.0), (1, 10, 5.0), (2, 10, 1.0), (2, 11, 3.0), (9, 99, 7.0), (8, None, 3.0), (3, 11, None)]
+    spark.createDataFrame(rows, "user_id long, item_id long, rating double").write.parquet(f"{scratch_dir}/ratings.parquet")
+    got = factorization.rating_dimensions(spark, scratch_dir)
+    assert tuple(got.first()) == (2, 11, 2, 2, 3)
+    assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()
