@@ -17,7 +17,6 @@ from pyspark.storagelevel import StorageLevel
 
 from sparkmine.functions import uniform_sql
 from sparkmine.runtime import (
-    BROADCAST_MAX_ROWS,
     StepStore,
     checkpointed,
     literal_table,
@@ -26,6 +25,9 @@ from sparkmine.runtime import (
     without_adaptive_planning,
 )
 
+# Pages whose ranks are broadcast; every step sends them through the driver, so there are few.
+BROADCAST_PAGES = 100_000
+
 
 def transition_table(edges: DataFrame) -> DataFrame:
     """``src, dst, prob`` with ``prob = 1 / outdeg(src)``; dangling pages have no rows."""
@@ -61,7 +63,7 @@ def pagerank(
 
     The transition table ``src, dst, prob, dst_dangling, dst_share`` is checkpointed
     once, spread evenly over all tasks when the ranks can be broadcast, else
-    hash-partitioned by ``src``.  A step joins it with the current ranks
+    hash-partitioned and sorted by ``src``.  A step joins it with the current ranks
     (broadcast when the vertex count is within the broadcast bound, else a
     shuffle of the vertex-sized rank table only) and sums contributions by
     ``dst`` with map-side pre-aggregation, so a page with a huge in-degree does
@@ -109,15 +111,16 @@ def pagerank(
     n, targets = verts.agg(F.count(F.lit(1)), F.greatest(F.count("target"), F.lit(1))).first()
     verts = verts.select("id", "dangling", "has_in", (F.coalesce("target", F.lit(0)) / F.lit(float(targets))).alias("share"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    small = n <= BROADCAST_MAX_ROWS
+    small = n <= BROADCAST_PAGES
     # Checkpointed (the recovery source after a lost executor) and cached, since
     # every iteration scans it; both keep its partitioning.
-    trans = checkpointed(
+    trans = (
         e.join(outdeg, "src")
         .join(verts.select(F.col("id").alias("dst"), F.col("dangling").alias("dst_dangling"), F.col("share").alias("dst_share")), "dst")
         .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("prob"), "dst_dangling", "dst_share")
         .repartition(parts, "src", *(["dst"] if small else []))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    trans = checkpointed(trans if small else trans.sortWithinPartitions("src")).persist(StorageLevel.MEMORY_AND_DISK)
     no_in = verts.filter(~F.col("has_in")).select("id", "dangling", "share")
     for step in range(done + 1, iterations + 1):
         cur = ranks.select(F.col("id").alias("src"), "rank")

@@ -1,6 +1,8 @@
 import numpy as np
 
+from sparkmine.operators import pagerank as ops
 from sparkmine.plans import pagerank, reference_sql
+from sparkmine.runtime import StepStore
 from tests.conftest import assert_frames_match, duck_query
 
 
@@ -142,3 +144,13 @@ def test_personalised_ranks_match_power_iteration(spark):
         got = dict(pagerank.run_personalized_pagerank(table, pages).collect())
         assert np.allclose([got[i] for i in range(1, 7)], ranks(chosen), atol=1e-12) and len(got) == 6
     assert [r["id"] for r in pagerank.ops.most_linked(table, 3).collect()] == [1, 2, 3]
+
+
+def test_ranks_of_many_pages_are_joined_without_a_broadcast(spark, scratch_dir, monkeypatch):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 4), (5, 1)], "src long, dst long")
+    got = []
+    for pages in (ops.BROADCAST_PAGES, 4):
+        monkeypatch.setattr(ops, "BROADCAST_PAGES", pages)
+        ranks = ops.pagerank(edges, StepStore(spark, f"{scratch_dir}/{pages}"), iterations=4)
+        got.append({r["id"]: round(r["rank"], 12) for r in ranks.collect()})
+    assert got[0] == got[1] and len(got[0]) == 5
