@@ -50,3 +50,29 @@ def test_group_suggestions_match_dense_matrices(spark, scratch_dir):
     for _ in range(2):  # a second run replaces the first one's output
         got = simrank.run_group_suggestions(table, scratch_dir)
         assert {(r[0], r[1], r[2], round(r[3], 8)) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("held_rules,held_items,looked_up", [(10**6, 10**6, 10**6), (40, 30, 7)])
+def test_item_suggestions_do_not_depend_on_how_rules_and_baskets_are_dealt(spark, monkeypatch, held_rules, held_items, looked_up):
+    monkeypatch.setattr(itemsets.ops, "LOOKED_UP", looked_up)
+    rng = np.random.default_rng(3)
+    items = [f"i{i:02d}" for i in range(15)]
+    baskets = [(b, [str(i) for i in rng.permutation(items)[: rng.integers(0, 9)]]) for b in range(40)]
+    one = {(x, z): int(rng.integers(1, 6)) / 8 for x in items for z in items if x != z and rng.random() < 0.4}
+    two = {(x, y, z): int(rng.integers(1, 9)) / 8 for x in items for y in items for z in items if x < y and z not in (x, y) and rng.random() < 0.2}
+    want = set()
+    for b, held in baskets:
+        score = {}
+        for (*of, z), confidence in [*one.items(), *two.items()]:
+            if set(of) <= set(held) and z not in held:
+                score[z] = max(score.get(z, 0), confidence)
+        best = sorted((-confidence, z) for z, confidence in score.items())[:3]
+        want |= {(b, r + 1, z, -c) for r, (c, z) in enumerate(best)}
+    got = itemsets.ops.suggest_items(
+        spark.createDataFrame(baskets, "basket_id long, items array<string>"),
+        spark.createDataFrame([(*k, v) for k, v in one.items()], "antecedent string, consequent string, confidence double"),
+        spark.createDataFrame([(*k, v) for k, v in two.items()], "antecedent_a string, antecedent_b string, consequent string, confidence double"),
+        3, held_rules, held_items,
+    )
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(want) and set(rows) == want
