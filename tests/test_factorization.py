@@ -227,3 +227,11 @@ def test_rating_dimensions_count_every_id_once(spark, scratch_dir):
     got = factorization.rating_dimensions(spark, scratch_dir)
     assert tuple(got.first()) == (2, 11, 2, 2, 3)
     assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_errors_of_one_model_count_ratings_without_a_vector_apart(spark):
+    ratings = spark.createDataFrame([(1, 7, 3.0), (1, 8, 5.0), (2, 7, 1.0), (9, 9, 4.0)], "user_id long, item_id long, rating double")
+    rows = [(4, "user", 1, [1.0, 2.0]), (4, "item", 7, [0.5, 0.5]), (4, "item", 8, [1.0, 1.0]), (5, "user", 2, [1.0, 1.0])]
+    factors = spark.createDataFrame(rows, "model int, side string, id long, factors array<double>")
+    assert ops.rating_error(ratings, factors, [4]) == {4: (4, 2, 1.5**2 + 2.0**2)}
+    assert ops.rating_error(ratings.limit(0), factors, [4]) == {4: (0, 0, 0.0)}
