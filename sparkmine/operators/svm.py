@@ -112,8 +112,8 @@ def _pass_b(data: DataFrame, model: SvmModel) -> float:
     return float(data.selectExpr(f"sum(IF({_margin_sql(model)} < 1, label, 0D)) AS g").collect()[0]["g"] or 0.0)
 
 
-# Feature values in one partition of the rows that full-gradient descent scans (32 MB of doubles).
-PARTITION_VALUES = 4_000_000
+# Feature values in one partition of the rows that full-gradient descent scans (8 MB of doubles).
+PARTITION_VALUES = 1_000_000
 
 
 def _svm_batch_scans(
@@ -127,7 +127,7 @@ def _svm_batch_scans(
     """
     width = len(data.first()["features"])
     per_partition = max(1, PARTITION_VALUES // max(1, width))
-    data = sized_partitions(data.select("features", "label"), n, per_partition).persist(StorageLevel.MEMORY_AND_DISK)
+    data = sized_partitions(data, n, per_partition).persist(StorageLevel.MEMORY_AND_DISK)
     model = SvmModel([0.0] * width, 0.0)
     hinge, g = _pass_w(data, model, width)
     f_prev = 0.5 * 0.0 + c * hinge
@@ -164,11 +164,16 @@ def svm_batch(
     cached once in partitions sized to their count; each step is then two
     global aggregations whose results are model-sized.
     """
+    # Counted, looked at and dealt out from one copy, so the rows are read and checked once.
+    data = data.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     n = rows if rows is not None else data.count()
-    if n == 0:
-        return SvmTraining(SvmModel([], 0.0))
-    with without_adaptive_planning(data.sparkSession):
-        return _svm_batch_scans(data, n, c, eta, eps, max_steps)
+    try:
+        if n == 0:
+            return SvmTraining(SvmModel([], 0.0))
+        with without_adaptive_planning(data.sparkSession):
+            return _svm_batch_scans(data, n, c, eta, eps, max_steps)
+    finally:
+        data.unpersist()
 
 
 def first_batch_step(data: DataFrame, c: float = 100.0, eta: float = 3e-7):

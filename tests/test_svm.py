@@ -103,3 +103,18 @@ def test_penalty_sweep_matches_single_runs(spark, sf0001):
     c = min(got)
     fit = ops.svm_local_descent(table.where("split = 'train'"), [float(c)], batch_size=1, eta=1e-4, eps=0.001)[float(c)]
     assert got[c][1] == pytest.approx(_test_error(x, y, np.array(fit.model.w), fit.model.b))
+
+
+def test_full_gradient_training_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(60, 3))
+    rows = spark.createDataFrame([(r.tolist(), float(np.sign(r[0]))) for r in x], "features array<double>, label double")
+    trained = ops.svm_batch(rows.mapInArrow(counted, rows.schema), eta=1e-4, max_steps=3)
+    assert trained.steps == len(trained.history) and read.value == 60
