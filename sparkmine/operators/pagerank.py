@@ -124,7 +124,8 @@ def pagerank(
     no_in = verts.filter(~F.col("has_in")).select("id", "dangling", "share")
     for step in range(done + 1, iterations + 1):
         cur = ranks.select(F.col("id").alias("src"), "rank")
-        cur = F.broadcast(cur) if small else cur.repartition(parts, "src")
+        # Without the hint Spark would still broadcast a rank table of up to 10 MB in every step.
+        cur = F.broadcast(cur) if small else cur.repartition(parts, "src").hint("merge")
         base = F.lit(teleport + (1.0 - teleport) * dangling) * F.col("share")
         flowed = (
             trans.join(cur, "src")

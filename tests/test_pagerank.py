@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from sparkmine.operators import pagerank as ops
 from sparkmine.plans import pagerank, reference_sql
@@ -154,3 +155,19 @@ def test_ranks_of_many_pages_are_joined_without_a_broadcast(spark, scratch_dir,
         ranks = ops.pagerank(edges, StepStore(spark, f"{scratch_dir}/{pages}"), iterations=4)
         got.append({r["id"]: round(r["rank"], 12) for r in ranks.collect()})
     assert got[0] == got[1] and len(got[0]) == 5
+
+
+def test_many_ranks_are_never_broadcast(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ops, "BROADCAST_PAGES", 0)
+    plans = []
+
+    class Store(StepStore):
+        def save(self, name, step, df, partition_by=None):
+            if name == "ranks" and step:
+                plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().save(name, step, df, partition_by)
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3)], "src long, dst long")
+    ranks = ops.pagerank(edges, Store(spark, scratch_dir), iterations=2)
+    assert sum(r["rank"] for r in ranks.collect()) == pytest.approx(1.0)
+    assert len(plans) == 2 and not any("BroadcastExchange" in plan for plan in plans)
