@@ -235,3 +235,23 @@ def test_errors_of_one_model_count_ratings_without_a_vector_apart(spark):
     factors = spark.createDataFrame(rows, "model int, side string, id long, factors array<double>")
     assert ops.rating_error(ratings, factors, [4]) == {4: (4, 2, 1.5**2 + 2.0**2)}
     assert ops.rating_error(ratings.limit(0), factors, [4]) == {4: (0, 0, 0.0)}
+
+
+def test_every_block_has_a_partition_of_its_own(spark):
+    from pyspark.sql import functions as F
+
+    for n in (1, 6, 12):
+        places = ops.separate_places(spark, n)
+        table = spark.range(5 * n).select(F.array(*map(F.lit, places))[(F.col("id") % n).cast("int")].alias("place"))
+        found = table.repartition(n, "place").select("place", F.spark_partition_id()).distinct().collect()
+        assert sorted(tuple(r) for r in found) == sorted(zip(places, range(n)))
+
+
+def test_ratings_stay_in_place_between_epochs(spark, scratch_dir, monkeypatch):
+    ratings = spark.createDataFrame([(u, u % 7, 3.0) for u in range(90)], "user_id long, item_id long, rating double")
+    plans, real = [], StepStore.save
+    monkeypatch.setattr(StepStore, "save", lambda self, name, step, df, **kw: plans.append((name, step, df._jdf.queryExecution().executedPlan().toString())) or real(self, name, step, df, **kw))
+    ops.factorize(ratings, StepStore(spark, scratch_dir), {0: (3, 0.2)}, epochs=1, blocks=3)
+    # Three moves of the factors, none of the ratings.
+    (plan,) = [p for name, step, p in plans if "visited" in name or (name == "factors" and step == 1)][:1]
+    assert plan.count("Exchange") == 3
