@@ -247,6 +247,13 @@ def test_every_block_has_a_partition_of_its_own(spark):
         assert sorted(tuple(r) for r in found) == sorted(zip(places, range(n)))
 
 
+def test_vectors_of_several_ranks_are_kept_without_padding(spark, scratch_dir):
+    ratings = spark.createDataFrame([(u, i, 3.0) for u in range(6) for i in range(4)], "user_id long, item_id long, rating double")
+    store = StepStore(spark, scratch_dir)
+    ops.factorize(ratings, store, {0: (1, 0.0), 1: (4, 0.2)}, epochs=1, blocks=2)
+    assert {len(r["factors"]) for r in store.load("factors", 1).collect()} == {5}
+
+
 def test_ratings_stay_in_place_between_epochs(spark, scratch_dir, monkeypatch):
     ratings = spark.createDataFrame([(u, u % 7, 3.0) for u in range(90)], "user_id long, item_id long, rating double")
     plans, real = [], StepStore.save
