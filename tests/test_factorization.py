@@ -247,6 +247,10 @@ def test_every_block_has_a_partition_of_its_own(spark):
         assert sorted(tuple(r) for r in found) == sorted(zip(places, range(n)))
 
 
+def test_blocks_stay_few_in_large_tables():
+    assert [ops.default_blocks(n) for n in (10, 3_000_000, 30_000_000, 400_000_000)] == [2, 6, 12, 20]
+
+
 def test_vectors_of_several_ranks_are_kept_without_padding(spark, scratch_dir):
     ratings = spark.createDataFrame([(u, i, 3.0) for u in range(6) for i in range(4)], "user_id long, item_id long, rating double")
     store = StepStore(spark, scratch_dir)
