@@ -137,10 +137,10 @@ def iteration_summary(scores: DataFrame, iterations: int = 3, sides: tuple[str,
     grid = spark.range(1, iterations + 1).select(
         F.col("id").cast("int").alias("iteration"), F.explode(F.array(*[F.lit(s) for s in sides])).alias("side")
     )
-    return grid.join(scores, ["iteration", "side"], "left").groupBy("iteration", "side").agg(
-        F.count("score").alias("pairs"),
-        F.coalesce(F.max("score"), F.lit(0.0)).alias("max_score"),
-        F.coalesce(F.sum("score"), F.lit(0.0)).alias("total_score"),
+    # Summed up before the join, which would gather all pairs of an iteration and side in one task.
+    found = scores.groupBy("iteration", "side").agg(F.count("score").alias("pairs"), F.max("score").alias("max_score"), F.sum("score").alias("total_score"))
+    return grid.join(found, ["iteration", "side"], "left").select(
+        "iteration", "side", *[F.coalesce(c, F.lit(zero)).alias(c) for c, zero in (("pairs", 0), ("max_score", 0.0), ("total_score", 0.0))]
     )
 
 

@@ -1,5 +1,6 @@
 import numpy as np
 
+from sparkmine.operators import simrank as ops
 from sparkmine.plans import simrank
 from tests.conftest import duck_query
 
@@ -78,3 +79,11 @@ def test_small_pieces_give_the_same_scores(spark, scratch_dir):
     degrees = edges.groupBy(edges.b.alias("x")).count().withColumnRenamed("count", "d")
     assert {(r.id, r.pieces) for r in popular_vertices(degrees, 3).where("id = 1000").collect()} == {(1000, 14)}
     assert popular_vertices(degrees, 40) is None
+
+
+def test_summary_adds_scores_up_before_it_joins_them(spark):
+    scores = spark.createDataFrame([(1, "a", 1, 2, 0.5), (1, "a", 1, 3, 0.25), (2, "b", 4, 5, 0.1)], "iteration int, side string, x long, y long, score double")
+    got = ops.iteration_summary(scores, 2)
+    assert {tuple(r) for r in got.collect()} == {(1, "a", 2, 0.5, 0.75), (1, "b", 0, 0.0, 0.0), (2, "a", 0, 0.0, 0.0), (2, "b", 1, 0.1, 0.1)}
+    joined = got._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]
+    assert "Aggregate" in joined
