@@ -264,5 +264,5 @@ def test_ratings_stay_in_place_between_epochs(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(StepStore, "save", lambda self, name, step, df, **kw: plans.append((name, step, df._jdf.queryExecution().executedPlan().toString())) or real(self, name, step, df, **kw))
     ops.factorize(ratings, StepStore(spark, scratch_dir), {0: (3, 0.2)}, epochs=1, blocks=3)
     # Three moves of the factors, none of the ratings.
-    (plan,) = [p for name, step, p in plans if "visited" in name or (name == "factors" and step == 1)][:1]
+    (plan,) = [p for name, step, p in plans if (name, step) == ("factors", 1)]
     assert plan.count("Exchange") == 3
