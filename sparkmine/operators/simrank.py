@@ -21,10 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.runtime import StepStore, broadcast_if_small, reused
+from sparkmine.runtime import StepStore, broadcast_if_small, reused, small_partitions
 
 # Neighbours of a vertex that are joined in one task.
 PIECE = 4096
+# Edges for each shuffle partition; an edge stands for dozens of scored pairs.
+PARTITION_EDGES = 20_000
 
 
 def _full(scores: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -108,12 +110,13 @@ def bipartite_simrank(
         sa, sb, start = empty, empty, 1
     else:
         sa, sb, start = store.load("a", done), store.load("b", done), done + 1
-    for it in range(start, iterations + 1):
-        new_a = _side_step(na, _full(sb, vb), deg_a, decay, popular_b)
-        new_b = _side_step(nb, _full(sa, va), deg_b, decay, popular_a)
-        sa = store.save("a", it, new_a)
-        sb = store.save("b", it, new_b)
-        store.finish(it, {"iteration": it})
+    with small_partitions(spark, -(-e.count() // PARTITION_EDGES)):
+        for it in range(start, iterations + 1):
+            new_a = _side_step(na, _full(sb, vb), deg_a, decay, popular_b)
+            new_b = _side_step(nb, _full(sa, va), deg_b, decay, popular_a)
+            sa = store.save("a", it, new_a)
+            sb = store.save("b", it, new_b)
+            store.finish(it, {"iteration": it})
     for table in (e, deg_a, deg_b):
         table.unpersist()
     paths_a = [store._path("a", i) for i in range(1, iterations + 1)]

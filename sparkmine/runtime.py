@@ -288,6 +288,19 @@ def shuffle_files_removed(spark: SparkSession):
     return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+@contextmanager
+def small_partitions(spark: SparkSession, at_least: int):
+    """Run a block whose shuffles end in many partitions of a few MB each.
+
+    For joins that turn a row into many: with partitions of the usual size a task
+    would aggregate several GB.  Shuffles start with ``at_least`` partitions, or the
+    session's number if that is higher.
+    """
+    parts = max(at_least, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with _setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"), _setting(spark, "spark.sql.shuffle.partitions", str(parts)):
+        yield
+
+
 def without_adaptive_planning(spark: SparkSession):
     """Run a block with adaptive query execution off, restoring the setting afterwards.
 

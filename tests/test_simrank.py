@@ -87,3 +87,18 @@ def test_summary_adds_scores_up_before_it_joins_them(spark):
     assert {tuple(r) for r in got.collect()} == {(1, "a", 2, 0.5, 0.75), (1, "b", 0, 0.0, 0.0), (2, "a", 0, 0.0, 0.0), (2, "b", 1, 0.1, 0.1)}
     joined = got._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]
     assert "Aggregate" in joined
+
+
+def test_large_graphs_are_scored_in_small_partitions(spark, scratch_dir, monkeypatch):
+    from sparkmine.operators import simrank as ops
+    from sparkmine.runtime import StepStore
+
+    seen, save = [], StepStore.save
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(k) for k in keys]
+    monkeypatch.setattr(StepStore, "save", lambda *a: seen.append([spark.conf.get(k) for k in keys]) or save(*a))
+    monkeypatch.setattr(ops, "PARTITION_EDGES", 1)
+    edges = spark.createDataFrame([(a, b) for a in range(6) for b in range(3)], "a long, b long")
+    assert ops.bipartite_simrank(edges, StepStore(spark, scratch_dir), iterations=1).count() == 15 + 3
+    assert seen == [["18", "8m"]] * 2
+    assert [spark.conf.get(k) for k in keys] == before
