@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import simrank as ops
-from sparkmine.runtime import matching_store, run_folder
+from sparkmine.runtime import matching_store, run_folder, small_partitions
 from sparkmine.sources.graphs import distinct_memberships
 from sparkmine.sources.tables import read_table
 
@@ -58,7 +58,8 @@ def run_group_suggestions(memberships: DataFrame, out_dir: str, n: int = 10) ->
     edges = distinct_memberships(memberships)
     alike = run_simrank(edges, out_dir).filter("iteration = 3 AND side = 'b'")
     found = ops.suggest_neighbours(edges, alike, n).withColumnsRenamed({"a": "member_id", "b": "group_id"})
-    found.write.mode("overwrite").parquet(f"{out_dir}/suggestions")
+    with small_partitions(memberships.sparkSession, -(-edges.count() // ops.PARTITION_EDGES)):
+        found.write.mode("overwrite").parquet(f"{out_dir}/suggestions")
     return memberships.sparkSession.read.parquet(f"{out_dir}/suggestions")
 
 
