@@ -90,7 +90,6 @@ def test_summary_adds_scores_up_before_it_joins_them(spark):
 
 
 def test_large_graphs_are_scored_in_small_partitions(spark, scratch_dir, monkeypatch):
-    from sparkmine.operators import simrank as ops
     from sparkmine.runtime import StepStore
 
     seen, save = [], StepStore.save
